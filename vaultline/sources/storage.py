@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,14 +23,28 @@ def _partition_path(path: str, year: int) -> str:
     return f"{path.rstrip('/')}/{YEAR}={year}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table, or an empty one with the schema when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def balanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Rebalance rows before a write so that adaptive execution sizes the output files.
+
+    Small partitions are merged and large ones split to the advisory size, so a
+    write neither sprays tiny files nor funnels a big year through one task.
+    """
+    return df.hint("rebalance", *cols)
 
 
 def overwrite_year(df: DataFrame, path: str, year: int) -> int:
@@ -42,7 +55,8 @@ def overwrite_year(df: DataFrame, path: str, year: int) -> int:
     """
     obs = Observation(f"rows_{year}")
     body = df.drop(YEAR) if YEAR in df.columns else df
-    body.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(_partition_path(path, year))
+    counted = balanced(body).observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").parquet(_partition_path(path, year))
     return int(obs.get["rows"])
 
 
@@ -55,7 +69,8 @@ def overwrite_years(df: DataFrame, path: str, years: Iterable[int] | None = None
     """
     obs = Observation("years_written")
     (
-        df.observe(obs, F.collect_set(YEAR).alias("years"))
+        balanced(df, YEAR)
+        .observe(obs, F.collect_set(YEAR).alias("years"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(YEAR)
@@ -72,12 +87,12 @@ def overwrite_years(df: DataFrame, path: str, years: Iterable[int] | None = None
 def append_rows(df: DataFrame, path: str) -> int:
     """Append df to a table folder and return how many rows were appended."""
     obs = Observation("appended")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    balanced(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(obs.get["rows"])
 
 
 def write_table(df: DataFrame, path: str) -> int:
     """Write df as the whole content of a table folder; returns the rows written."""
     obs = Observation("written")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    balanced(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
