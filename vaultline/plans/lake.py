@@ -13,12 +13,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaultline.operators import marts
 from vaultline.operators.conform import LAKE, typed_rows
 from vaultline.session import new_workspace
 from vaultline.sources import storage
-from vaultline.sources.tables import read_source
+from vaultline.sources.tables import SCHEMAS, read_source
 
 LAKE_FEEDS = ("payment", "billing", "issue", "traffic")
 MART = "dm_user_traffic"
@@ -32,8 +33,17 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def lake_schema(spark: SparkSession, table: str) -> T.StructType:
+    """Declared schema of a lake table, derived from its typing spec."""
+    traffic = typed_rows(spark.createDataFrame([], SCHEMAS["stg_traffic"]), LAKE["traffic"])
+    if table == MART:
+        return marts.user_traffic(traffic).schema
+    feed = table.removeprefix("ods_")
+    return typed_rows(spark.createDataFrame([], SCHEMAS[LAKE[feed].source]), LAKE[feed]).schema
+
+
 def read_lake_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, table))
+    return storage.read_table(spark, table_path(root, table), lake_schema(spark, table))
 
 
 def load_lake_year(spark: SparkSession, staged: dict[str, DataFrame], root: str, year: int) -> DataFrame:

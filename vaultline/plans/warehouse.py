@@ -23,13 +23,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaultline.operators import vault as V
 from vaultline.operators.conform import WAREHOUSE, rejected_rows, typed_rows
 from vaultline.operators.staging import drop_views, register_year_views, stage, stage_columns
 from vaultline.session import new_workspace
 from vaultline.sources import storage
-from vaultline.sources.tables import read_source
+from vaultline.sources.tables import SCHEMAS, read_source
 from vaultline.specs import FULL_MODEL, PAYMENTS_MODEL, STAGES, HubSpec, LinkSpec, SatSpec, VaultModel
 
 FEEDS = ("payment", "billing", "issue", "traffic", "mdm")
@@ -92,13 +93,38 @@ def load_ods_all_years(spark: SparkSession, staged: dict[str, DataFrame], root:
     return filled
 
 
+def _empty_staged(spark: SparkSession, feed: str) -> DataFrame:
+    return spark.createDataFrame([], SCHEMAS[WAREHOUSE[feed].source])
+
+
+def ods_schema(spark: SparkSession, feed: str) -> T.StructType:
+    return typed_rows(_empty_staged(spark, feed), WAREHOUSE[feed]).schema
+
+
+def reject_schema(spark: SparkSession, feed: str) -> T.StructType:
+    return rejected_rows(_empty_staged(spark, feed), WAREHOUSE[feed]).schema
+
+
+def table_schema(spark: SparkSession, table: str, model: VaultModel = FULL_MODEL) -> T.StructType:
+    """Declared schema of a vault table of the model, derived from the stage specs."""
+    for hub in model.hubs:
+        if hub.table == table:
+            empty = {f: stage(typed_rows(_empty_staged(spark, f), WAREHOUSE[f]), STAGES[f]) for f in hub.feeds}
+            return V.first_seen_hub_rows(V.hub_candidates(empty, hub), hub).schema
+    for spec in list(model.links) + list(model.sats):
+        if spec.table == table:
+            empty = stage(typed_rows(_empty_staged(spark, spec.feed), WAREHOUSE[spec.feed]), STAGES[spec.feed])
+            return empty.select(*spec.columns).schema
+    raise KeyError(table)
+
+
 def read_ods(spark: SparkSession, root: str, feed: str) -> DataFrame:
     cols = [name for name, _ in WAREHOUSE[feed].columns] + ["year"]
-    return spark.read.parquet(_path(root, f"ods_{feed}")).select(*cols)
+    return storage.read_table(spark, _path(root, f"ods_{feed}"), ods_schema(spark, feed)).select(*cols)
 
 
 def read_rejects(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return spark.read.parquet(_path(root, f"ods_reject_{feed}"))
+    return storage.read_table(spark, _path(root, f"ods_reject_{feed}"), reject_schema(spark, feed))
 
 
 def stages_from_ods(
@@ -250,10 +276,7 @@ def vault_sizes(spark: SparkSession, root: str, model: VaultModel = FULL_MODEL)
     """(table_name, rows) of every vault table of the model, read from storage."""
     parts = []
     for table in model.tables:
-        try:
-            n = spark.read.parquet(_path(root, table)).agg(F.count(F.lit(1)).alias("rows"))
-        except Exception:
-            n = spark.createDataFrame([(0,)], "rows bigint")
+        n = read_vault(spark, root, table, model).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(n.select(F.lit(table).alias("table_name"), F.col("rows").cast("long").alias("rows")))
     out = parts[0]
     for p in parts[1:]:
@@ -261,8 +284,8 @@ def vault_sizes(spark: SparkSession, root: str, model: VaultModel = FULL_MODEL)
     return out
 
 
-def read_vault(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.parquet(_path(root, table))
+def read_vault(spark: SparkSession, root: str, table: str, model: VaultModel = FULL_MODEL) -> DataFrame:
+    return storage.read_table(spark, _path(root, table), table_schema(spark, table, model))
 
 
 # --------------------------------------------------------------- whole jobs
@@ -560,7 +583,7 @@ def payments_model_hubs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments-only model's four hubs in one frame: hub, pk, key_text, load_date, record_source."""
     root = _payments_build(spark, source_dir, tables=[h.table for h in PAYMENTS_MODEL.hubs])
     parts = [
-        read_vault(spark, root, h.table).select(
+        read_vault(spark, root, h.table, PAYMENTS_MODEL).select(
             F.lit(h.name).alias("hub"),
             F.col(h.pk).alias("pk"),
             F.col(h.key).alias("key_text"),
@@ -579,14 +602,14 @@ def payments_model_payment_link(spark: SparkSession, source_dir: str) -> DataFra
     """The payments-only model's payment link, which has no amount column."""
     link = PAYMENTS_MODEL.links[0]
     root = _payments_build(spark, source_dir, tables=[link.table])
-    return read_vault(spark, root, link.table).select(*link.columns)
+    return read_vault(spark, root, link.table, PAYMENTS_MODEL).select(*link.columns)
 
 
 def payments_model_pay_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments-only model's pay satellite, which stores the amount after pay_doc_num."""
     sat = PAYMENTS_MODEL.sats[1]
     root = _payments_build(spark, source_dir, tables=[sat.table])
-    return read_vault(spark, root, sat.table).select(*sat.columns)
+    return read_vault(spark, root, sat.table, PAYMENTS_MODEL).select(*sat.columns)
 
 
 def payments_model_backfill(spark: SparkSession, source_dir: str) -> DataFrame:

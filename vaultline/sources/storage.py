@@ -19,10 +19,6 @@ from pyspark.sql import types as T
 YEAR = "year"
 
 
-def _partition_path(path: str, year: int) -> str:
-    return f"{path.rstrip('/')}/{YEAR}={year}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
@@ -47,20 +43,22 @@ def balanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def overwrite_year(df: DataFrame, path: str, year: int) -> int:
-    """Replace partition `year` of a table partitioned by year with the rows of df.
+def overwrite_year(df: DataFrame, path: str, year: int, column: str = YEAR) -> int:
+    """Replace one partition (`column` = `year`) of a partitioned table with the rows of df.
 
-    df holds the rows of that year only and may be empty; the partition is
-    cleared either way.  Returns the number of rows written.
+    df holds the rows of that partition only and may be empty; the partition
+    is cleared either way.  Returns the number of rows written.
     """
-    obs = Observation(f"rows_{year}")
-    body = df.drop(YEAR) if YEAR in df.columns else df
+    obs = Observation(f"rows_{column}_{year}")
+    body = df.drop(column) if column in df.columns else df
     counted = balanced(body).observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").parquet(_partition_path(path, year))
+    counted.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={year}")
     return int(obs.get["rows"])
 
 
-def overwrite_years(df: DataFrame, path: str, years: Iterable[int] | None = None) -> list[int]:
+def overwrite_years(
+    df: DataFrame, path: str, years: Iterable[int] | None = None, column: str = YEAR
+) -> list[int]:
     """Replace the year partitions of a table with the rows of df in one write.
 
     Partitions that df fills are replaced (dynamic partition overwrite); years
@@ -69,18 +67,18 @@ def overwrite_years(df: DataFrame, path: str, years: Iterable[int] | None = None
     """
     obs = Observation("years_written")
     (
-        balanced(df, YEAR)
-        .observe(obs, F.collect_set(YEAR).alias("years"))
+        balanced(df, column)
+        .observe(obs, F.collect_set(column).alias("years"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(YEAR)
+        .partitionBy(column)
         .parquet(path)
     )
     filled = {int(y) for y in obs.get["years"] if y is not None}
     empty = df.limit(0)
     cleared = {int(y) for y in (years or ()) if int(y) not in filled}
     for year in sorted(cleared):
-        overwrite_year(empty, path, year)
+        overwrite_year(empty, path, year, column)
     return sorted(filled | cleared)
 
 
