@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaultline.operators import launches as L
 from vaultline.sources import storage
@@ -58,5 +59,5 @@ def start_launch_merge(stream: DataFrame, current_path: str, quarantine_path: st
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:
     schema = L.current_launches(L.parse_launches(spark.createDataFrame([], LAUNCH_DOCS))).schema
-    schema = schema.add("bucket", "int")
+    schema = schema.add("bucket", T.IntegerType())
     return storage.read_table(spark, current_path, schema).select(*CURRENT_COLUMNS)
