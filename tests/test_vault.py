@@ -180,13 +180,14 @@ def brute_force_satellite(rows: list[dict], sat: SatSpec) -> list[tuple]:
     return stored
 
 
+@pytest.mark.parametrize("one_pass", [True, False], ids=["one_pass", "year_loop"])
 @pytest.mark.parametrize("sat", FULL_MODEL.sats + PAYMENTS_MODEL.sats[1:], ids=lambda s: s.name + str(len(s.columns)))
-def test_satellites_match_plain_python_loop(spark, data_dir, scratch, sat):
+def test_satellites_match_plain_python_loop(spark, data_dir, scratch, sat, one_pass):
     source = os.path.join(data_dir, "odd")
     model = PAYMENTS_MODEL if sat in PAYMENTS_MODEL.sats[1:] else FULL_MODEL
     filled = W.load_ods_all_years(spark, W.staged_inputs(spark, source, (sat.feed,)), scratch)
     stages = W.stages_from_ods(spark, scratch, (sat.feed,))
-    W.backfill_vault(spark, scratch, stages, model, years_by_feed=filled, tables=[sat.table])
+    W.backfill_vault(spark, scratch, stages, model, years_by_feed=filled, tables=[sat.table], one_pass_satellites=one_pass)
     got = rows_of_spark(W.read_vault(spark, scratch, sat.table, model).select(*sat.columns))
     staged = [r.asDict() for r in stages[sat.feed].select(*sat.columns, "year").collect()]
     want = sorted((tuple(_py(v) for v in (r[c] for c in sat.columns)) for r in brute_force_satellite(staged, sat)), key=repr)
@@ -197,6 +198,27 @@ def _py(v):
     return _norm(v)
 
 
+def test_one_pass_matches_loop_when_parents_interleave(spark, scratch):
+    """A parent whose values come back and go again, with NULL hashdiffs and a NULL parent."""
+    sat = FULL_MODEL.sats[0]
+    t, d = dt.datetime, dt.date
+    pattern = {2013: ["A"], 2014: ["A", "B"], 2015: ["B"], 2016: ["A", None], 2017: ["A"], 2018: ["B", "C"], 2019: ["C"]}
+    rows = []
+    for year, phones in pattern.items():
+        for i, phone in enumerate(phones):
+            hd = None if phone is None else f"hd_{phone}"
+            rows.append(("u1", hd, phone, d(year, 1, 1 + i), t(year + 1, 1, 1), "payment - data lake", year))
+            rows.append(("u2", None if phone is None else f"hd2_{phone}", phone, d(year, 2, 1), t(year + 1, 1, 1), "payment - data lake", year))
+        rows.append((None, f"hdnull_{year % 2}", "X", d(year, 3, 1), t(year + 1, 1, 1), "payment - data lake", year))
+    stage = _sat_stage(spark, rows)
+    years = sorted(pattern)
+    history = V.sat_history_batch(stage, sat)
+    assert V.hashdiff_is_functional(history, sat)
+    one_pass = rows_of_spark(V.satellite_history_rows(history, sat, years))
+    want = sorted((tuple(_norm(r[c]) for c in sat.columns) for r in brute_force_satellite([dict(zip(sat.columns + ("year",), r)) for r in rows], sat)), key=repr)
+    assert one_pass == want
+
+
 def _table_rows(spark, root, model):
     return {t: rows_of_spark(W.read_vault(spark, root, t, model)) for t in model.tables}
 

@@ -140,3 +140,81 @@ def new_sat_rows(batch: DataFrame, stored: DataFrame, sat: SatSpec) -> DataFrame
     touched = stored.select(sat.parent, sat.hashdiff, "load_date").join(parents, sat.parent, "left_semi")
     latest = latest_rows(touched, sat.parent).select(sat.hashdiff).where(F.col(sat.hashdiff).isNotNull())
     return batch.join(latest, sat.hashdiff, "left_anti")
+
+
+# ----------------------------------------------- satellite backfill, one pass
+
+
+def sat_history_batch(staged: DataFrame, sat: SatSpec) -> DataFrame:
+    """Distinct satellite rows per year of a multi-year stage (`year` kept)."""
+    return staged.select(*sat.columns, "year").distinct()
+
+
+def hashdiff_is_functional(history: DataFrame, sat: SatSpec) -> bool:
+    """True when every non-NULL hashdiff occurs under one parent only (NULL counting as one).
+
+    Then a hashdiff can only ever match the latest rows of its own parent, so
+    parents can be decided independently of each other.
+    """
+    pairs = history.where(F.col(sat.hashdiff).isNotNull()).select(sat.parent, sat.hashdiff).distinct()
+    shared = pairs.groupBy(sat.hashdiff).agg(F.count(F.lit(1)).alias("parents")).where(F.col("parents") > 1)
+    return shared.limit(1).count() == 0
+
+
+MAX_ONE_PASS_YEARS = 62
+
+
+def satellite_history_rows(history: DataFrame, sat: SatSpec, years: list[int]) -> DataFrame:
+    """Every row that loading `years` in increasing order into an empty satellite stores, in one job.
+
+    Requires hashdiff_is_functional(history, sat).  Each (parent, hashdiff)
+    gets a bitmask of the years it appears in.  A parent's history is then a
+    scan over the years on its distinct masks (at most 2^len(years) of them,
+    so a hot parent stays small): in year y a mask is stored when present in
+    y and not among the parent's latest stored hashdiffs, the masks stored in
+    the parent's last year with a stored row.  Rows with a NULL hashdiff are
+    always stored and make their year the parent's latest; rows with a NULL
+    parent are always stored.
+    """
+    if len(years) > MAX_ONE_PASS_YEARS:
+        raise ValueError("too many years for a one-pass satellite load")
+    p, h = sat.parent, sat.hashdiff
+    year_index = (F.array_position(F.array(*[F.lit(y) for y in years]), F.col("year")) - 1).cast("int")
+    indexed = history.withColumn("yi", year_index)
+    bit = F.expr("shiftleft(1L, yi)")
+    keyed = indexed.where(F.col(p).isNotNull() & F.col(h).isNotNull())
+    masks = keyed.select(p, h, bit.alias("bit")).groupBy(p, h).agg(F.bit_or("bit").alias("mask"))
+    null_years = (
+        indexed.where(F.col(p).isNotNull() & F.col(h).isNull())
+        .select(p, bit.alias("bit"))
+        .groupBy(p)
+        .agg(F.bit_or("bit").alias("nullmask"))
+    )
+    per_parent = (
+        masks.select(p, "mask").distinct().groupBy(p).agg(F.collect_list("mask").alias("masks"))
+        .join(null_years, p, "left")
+    )
+    fresh = "shiftright(m, y) & 1L = 1L AND NOT (acc.last >= 0 AND shiftright(a, acc.last) & 1L = 1L)"
+    scan = F.expr(
+        f"""aggregate(
+              sequence(0, {len(years) - 1}),
+              named_struct('last', -1, 'adds', transform(masks, m -> 0L)),
+              (acc, y) -> CASE
+                WHEN exists(zip_with(masks, acc.adds, (m, a) -> {fresh}), x -> x)
+                     OR shiftright(coalesce(nullmask, 0L), y) & 1L = 1L
+                THEN named_struct('last', y, 'adds',
+                       zip_with(masks, acc.adds, (m, a) -> CASE WHEN {fresh} THEN a | shiftleft(1L, y) ELSE a END))
+                ELSE acc END,
+              acc -> acc.adds)"""
+    )
+    decided = per_parent.select(p, F.explode(F.arrays_zip(F.col("masks"), scan.alias("adds"))).alias("z")).select(
+        p, F.col("z.masks").alias("mask"), F.col("z.adds").alias("stored_years")
+    )
+    stored_years = masks.join(decided, [p, "mask"]).select(p, h, "stored_years")
+    kept = (
+        keyed.join(stored_years, [p, h])
+        .where(F.expr("shiftright(stored_years, yi) & 1L = 1L"))
+        .select(*sat.columns)
+    )
+    always = history.where(F.col(p).isNull() | F.col(h).isNull()).select(*sat.columns)
+    return kept.unionByName(always)

@@ -33,13 +33,19 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def lake_schema(spark: SparkSession, table: str) -> T.StructType:
-    """Declared schema of a lake table, derived from its typing spec."""
-    traffic = typed_rows(spark.createDataFrame([], SCHEMAS["stg_traffic"]), LAKE["traffic"])
-    if table == MART:
-        return marts.user_traffic(traffic).schema
-    feed = table.removeprefix("ods_")
-    return typed_rows(spark.createDataFrame([], SCHEMAS[LAKE[feed].source]), LAKE[feed]).schema
+    """Declared schema of a lake table, derived once from its typing spec."""
+    if table not in _SCHEMAS:
+        traffic = typed_rows(spark.createDataFrame([], SCHEMAS["stg_traffic"]), LAKE["traffic"])
+        if table == MART:
+            _SCHEMAS[table] = marts.user_traffic(traffic).schema
+        else:
+            feed = table.removeprefix("ods_")
+            _SCHEMAS[table] = typed_rows(spark.createDataFrame([], SCHEMAS[LAKE[feed].source]), LAKE[feed]).schema
+    return _SCHEMAS[table]
 
 
 def read_lake_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -81,10 +87,11 @@ def load_lake_all_years(
         filled[ods_table(feed)] = storage.overwrite_years(rows, table_path(root, ods_table(feed)))
     years = sorted({y for ys in filled.values() for y in ys})
     for feed in feeds:
-        missing = [y for y in years if y not in filled[ods_table(feed)]]
-        if missing:
+        path = table_path(root, ods_table(feed))
+        stale = [y for y in years if y not in filled[ods_table(feed)] and storage.path_exists(spark, f"{path}/year={y}")]
+        if stale:
             template = typed_rows(staged[LAKE[feed].source], LAKE[feed]).limit(0)
-            storage.overwrite_years(template, table_path(root, ods_table(feed)), missing)
+            storage.overwrite_years(template, path, stale)
     if "traffic" in feeds:
         mart = marts.user_traffic(read_lake_table(spark, root, ods_table("traffic")))
         storage.overwrite_years(mart, table_path(root, MART), years)

@@ -86,10 +86,10 @@ def load_ods_all_years(spark: SparkSession, staged: dict[str, DataFrame], root:
     filled = dict(run_concurrently([lambda f=f: one(f) for f in staged]))
     years = sorted({y for ys in filled.values() for y in ys})
     for feed, got in filled.items():
-        missing = [y for y in years if y not in got]
-        if missing:
-            empty = typed_rows(staged[feed], WAREHOUSE[feed]).limit(0)
-            storage.overwrite_years(empty, _path(root, f"ods_{feed}"), missing)
+        path = _path(root, f"ods_{feed}")
+        stale = [y for y in years if y not in got and storage.path_exists(spark, f"{path}/year={y}")]
+        if stale:
+            storage.overwrite_years(typed_rows(staged[feed], WAREHOUSE[feed]).limit(0), path, stale)
     return filled
 
 
@@ -97,25 +97,45 @@ def _empty_staged(spark: SparkSession, feed: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[WAREHOUSE[feed].source])
 
 
+# Schemas depend on the specs alone; each is derived once per process.
+_SCHEMAS: dict[tuple[str, ...], T.StructType] = {}
+
+
+def _cached(key: tuple[str, ...], derive: Callable[[], T.StructType]) -> T.StructType:
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = derive()
+    return _SCHEMAS[key]
+
+
 def ods_schema(spark: SparkSession, feed: str) -> T.StructType:
-    return typed_rows(_empty_staged(spark, feed), WAREHOUSE[feed]).schema
+    return _cached(("ods", feed), lambda: typed_rows(_empty_staged(spark, feed), WAREHOUSE[feed]).schema)
 
 
 def reject_schema(spark: SparkSession, feed: str) -> T.StructType:
-    return rejected_rows(_empty_staged(spark, feed), WAREHOUSE[feed]).schema
+    return _cached(("reject", feed), lambda: rejected_rows(_empty_staged(spark, feed), WAREHOUSE[feed]).schema)
+
+
+def _stage_schema(spark: SparkSession, feed: str) -> T.StructType:
+    def derive() -> T.StructType:
+        return stage(typed_rows(_empty_staged(spark, feed), WAREHOUSE[feed]), STAGES[feed]).schema
+
+    return _cached(("stage", feed), derive)
 
 
 def table_schema(spark: SparkSession, table: str, model: VaultModel = FULL_MODEL) -> T.StructType:
     """Declared schema of a vault table of the model, derived from the stage specs."""
-    for hub in model.hubs:
-        if hub.table == table:
-            empty = {f: stage(typed_rows(_empty_staged(spark, f), WAREHOUSE[f]), STAGES[f]) for f in hub.feeds}
-            return V.first_seen_hub_rows(V.hub_candidates(empty, hub), hub).schema
-    for spec in list(model.links) + list(model.sats):
-        if spec.table == table:
-            empty = stage(typed_rows(_empty_staged(spark, spec.feed), WAREHOUSE[spec.feed]), STAGES[spec.feed])
-            return empty.select(*spec.columns).schema
-    raise KeyError(table)
+
+    def derive() -> T.StructType:
+        for hub in model.hubs:
+            if hub.table == table:
+                empty = {f: spark.createDataFrame([], _stage_schema(spark, f)) for f in hub.feeds}
+                return V.first_seen_hub_rows(V.hub_candidates(empty, hub), hub).schema
+        for spec in list(model.links) + list(model.sats):
+            if spec.table == table:
+                return T.StructType([_stage_schema(spark, spec.feed)[c] for c in spec.columns])
+        raise KeyError(table)
+
+    return _cached(("vault", model.name, table), derive)
 
 
 def read_ods(spark: SparkSession, root: str, feed: str) -> DataFrame:
@@ -184,6 +204,25 @@ def _sat_task(spark, root, staged_year: DataFrame, sat: SatSpec, stored_filter=N
     return task
 
 
+def _one_pass_sat_task(spark, root, stages, sat: SatSpec, years_by_feed: dict[str, list[int]]):
+    """Load all years of a satellite in one job when that is exact; None when the year loop is needed.
+
+    Exact when the target is still empty and each hashdiff belongs to one parent.
+    """
+
+    def task() -> tuple[str, int | None]:
+        years = sorted(years_by_feed.get(sat.feed, []))
+        path = _path(root, sat.table)
+        if not years or len(years) > V.MAX_ONE_PASS_YEARS or storage.path_exists(spark, path):
+            return sat.table, None
+        history = V.sat_history_batch(stages[sat.feed], sat)
+        if not V.hashdiff_is_functional(history, sat):
+            return sat.table, None
+        return sat.table, storage.append_rows(V.satellite_history_rows(history, sat, years), path)
+
+    return task
+
+
 def backfill_vault(
     spark: SparkSession,
     root: str,
@@ -191,10 +230,14 @@ def backfill_vault(
     model: VaultModel = FULL_MODEL,
     years_by_feed: dict[str, list[int]] | None = None,
     tables: Collection[str] | None = None,
+    one_pass_satellites: bool = True,
 ) -> dict[str, int]:
     """Bring the vault's tables up to date with every year of the stages, in increasing order.
 
     Returns rows appended per table.  `tables` limits the load to some tables.
+    Satellites load all years in one job where that is exact (see
+    operators.vault.satellite_history_rows), else one year after another;
+    one_pass_satellites=False always takes the year loop.
     """
     wanted = set(tables) if tables is not None else set(model.tables)
     appended: dict[str, int] = {}
@@ -210,6 +253,11 @@ def backfill_vault(
                 f: sorted(int(r[0]) for r in stages[f].select("year").distinct().collect())
                 for f in {s.feed for s in sats}
             }
+        one_pass = {s.table: None for s in sats}
+        if one_pass_satellites:
+            one_pass = dict(run_concurrently([_one_pass_sat_task(spark, root, stages, s, years_by_feed) for s in sats]))
+        appended.update({t: n for t, n in one_pass.items() if n is not None})
+        sats = [s for s in sats if one_pass[s.table] is None]
         years = sorted({y for s in sats for y in years_by_feed.get(s.feed, [])})
         for sat in sats:
             appended[sat.table] = 0

@@ -82,10 +82,16 @@ def overwrite_years(
     return sorted(filled | cleared)
 
 
-def append_rows(df: DataFrame, path: str) -> int:
-    """Append df to a table folder and return how many rows were appended."""
+def append_rows(df: DataFrame, path: str, rebalance: bool = False) -> int:
+    """Append df to a table folder and return how many rows were appended.
+
+    Vault deltas end in a join or aggregate whose output partitions adaptive
+    execution already coalesces, so they are written as they are; pass
+    rebalance=True for frames that come straight from a scan.
+    """
     obs = Observation("appended")
-    balanced(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    body = balanced(df) if rebalance else df
+    body.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(obs.get["rows"])
 
 
