@@ -7,24 +7,19 @@ import os
 from pyspark.sql import functions as F
 
 from vaultline.plans import lake
-from vaultline.sources.tables import read_source
 
 from .conftest import rows_of_spark
 
 TABLES = [lake.ods_table(f) for f in lake.LAKE_FEEDS] + [lake.MART]
 
 
-def _staged(spark, source):
-    return {lake.LAKE[f].source: read_source(spark, source, lake.LAKE[f].source) for f in lake.LAKE_FEEDS}
-
-
 def _snapshot(spark, root):
     return {t: rows_of_spark(lake.read_lake_table(spark, root, t)) for t in TABLES}
 
 
 def test_yearly_runs_equal_backfill_and_repeat_identically(spark, data_dir, scratch):
     source = os.path.join(data_dir, "odd")
-    staged = _staged(spark, source)
+    staged = lake.staged_inputs(spark, source)
     backfill = f"{scratch}/backfill"
     years = lake.load_lake_all_years(spark, staged, backfill)
     yearly = f"{scratch}/yearly"
@@ -39,7 +34,7 @@ def test_yearly_runs_equal_backfill_and_repeat_identically(spark, data_dir, scra
 
 def test_reloading_a_year_without_rows_clears_it(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
-    staged = _staged(spark, source)
+    staged = lake.staged_inputs(spark, source)
     lake.load_lake_year(spark, staged, scratch, 2016)
     lake.load_lake_year(spark, staged, scratch, 2017)
     without_2016 = {

@@ -112,7 +112,8 @@ def partition_sizes(spark: SparkSession, root: str, tables: Iterable[str]) -> Da
     return out.where(F.col("rows") > 0)
 
 
-def _staged(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def staged_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The four staged feeds of the lake, by input table name."""
     return {LAKE[f].source: read_source(spark, source_dir, LAKE[f].source) for f in LAKE_FEEDS}
 
 
@@ -126,7 +127,7 @@ _LAKE_COLUMNS = {
 
 def _lake_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     root = new_workspace(spark, f"lake-{feed}")
-    load_lake_all_years(spark, _staged(spark, source_dir), root, feeds=(feed,))
+    load_lake_all_years(spark, staged_inputs(spark, source_dir), root, feeds=(feed,))
     return read_lake_table(spark, root, ods_table(feed)).select(*_LAKE_COLUMNS[feed])
 
 
@@ -153,7 +154,7 @@ def lake_traffic_ods(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_traffic_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year and user: largest, smallest and mean bytes received, as written to dm_user_traffic."""
     root = new_workspace(spark, "lake-mart")
-    load_lake_all_years(spark, _staged(spark, source_dir), root, feeds=("traffic",))
+    load_lake_all_years(spark, staged_inputs(spark, source_dir), root, feeds=("traffic",))
     return read_lake_table(spark, root, MART).select(
         F.col("year").cast("int").alias("year"),
         "user_id",
@@ -166,12 +167,12 @@ def user_traffic_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def lake_load_year(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
     """One yearly lake run for `year` into a fresh lake; rows now in each table's partition."""
     root = new_workspace(spark, "lake-year")
-    return load_lake_year(spark, _staged(spark, source_dir), root, year)
+    return load_lake_year(spark, staged_inputs(spark, source_dir), root, year)
 
 
 def lake_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lake load of every year present in the feeds; rows per table and non-empty year."""
     root = new_workspace(spark, "lake-backfill")
-    load_lake_all_years(spark, _staged(spark, source_dir), root)
+    load_lake_all_years(spark, staged_inputs(spark, source_dir), root)
     tables = [ods_table(f) for f in LAKE_FEEDS] + [MART]
     return partition_sizes(spark, root, tables)
