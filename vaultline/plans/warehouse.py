@@ -154,6 +154,25 @@ def stages_from_ods(
     return {f: stage(read_ods(spark, root, f), STAGES[f], load_date) for f in feeds}
 
 
+def stages_from_inputs(spark: SparkSession, source_dir: str, feeds: Iterable[str]) -> dict[str, DataFrame]:
+    """Hashed stages computed straight from the staged inputs, typed in the same plan.
+
+    For jobs that need the vault but not the stored ODS tables: it saves
+    writing and re-reading the typed rows.
+    """
+    staged = staged_inputs(spark, source_dir, feeds)
+    return {f: stage(typed_rows(staged[f], WAREHOUSE[f]), STAGES[f]) for f in staged}
+
+
+def feed_years(stages: dict[str, DataFrame]) -> dict[str, list[int]]:
+    """Years present in each stage (a small distinct over the year column, run concurrently)."""
+
+    def years_of(feed: str) -> tuple[str, list[int]]:
+        return feed, sorted(int(r[0]) for r in stages[feed].select("year").distinct().collect())
+
+    return dict(run_concurrently([lambda f=f: years_of(f) for f in stages]))
+
+
 # ---------------------------------------------------------------------- vault
 
 
@@ -435,9 +454,7 @@ def rejected_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stage_query(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    root = new_workspace(spark, f"stage-{feed}")
-    load_ods_all_years(spark, staged_inputs(spark, source_dir, (feed,)), root)
-    return stage_columns(stages_from_ods(spark, root, (feed,))[feed], STAGES[feed])
+    return stage_columns(stages_from_inputs(spark, source_dir, (feed,))[feed], STAGES[feed])
 
 
 def payment_stage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -468,9 +485,8 @@ def mdm_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 def _hub_query(spark: SparkSession, source_dir: str, name: str, model: VaultModel = FULL_MODEL) -> DataFrame:
     hub = next(h for h in model.hubs if h.name == name)
     root = new_workspace(spark, f"hub-{name}")
-    filled = load_ods_all_years(spark, staged_inputs(spark, source_dir, hub.feeds), root)
-    stages = stages_from_ods(spark, root, hub.feeds)
-    backfill_vault(spark, root, stages, model, years_by_feed=filled, tables=[hub.table])
+    stages = stages_from_inputs(spark, source_dir, hub.feeds)
+    backfill_vault(spark, root, stages, model, years_by_feed={}, tables=[hub.table])
     return read_vault(spark, root, hub.table).select(*hub.columns)
 
 
@@ -512,9 +528,8 @@ def device_hub(spark: SparkSession, source_dir: str) -> DataFrame:
 def _link_query(spark: SparkSession, source_dir: str, name: str, model: VaultModel = FULL_MODEL) -> DataFrame:
     link = next(lk for lk in model.links if lk.name == name)
     root = new_workspace(spark, f"link-{name}")
-    filled = load_ods_all_years(spark, staged_inputs(spark, source_dir, (link.feed,)), root)
-    stages = stages_from_ods(spark, root, (link.feed,))
-    backfill_vault(spark, root, stages, model, years_by_feed=filled, tables=[link.table])
+    stages = stages_from_inputs(spark, source_dir, (link.feed,))
+    backfill_vault(spark, root, stages, model, years_by_feed={}, tables=[link.table])
     return read_vault(spark, root, link.table).select(*link.columns)
 
 
@@ -546,9 +561,8 @@ def user_device_link(spark: SparkSession, source_dir: str) -> DataFrame:
 def _sat_query(spark: SparkSession, source_dir: str, name: str, model: VaultModel = FULL_MODEL) -> DataFrame:
     sat = next(s for s in model.sats if s.name == name)
     root = new_workspace(spark, f"sat-{name}")
-    filled = load_ods_all_years(spark, staged_inputs(spark, source_dir, (sat.feed,)), root)
-    stages = stages_from_ods(spark, root, (sat.feed,))
-    backfill_vault(spark, root, stages, model, years_by_feed=filled, tables=[sat.table])
+    stages = stages_from_inputs(spark, source_dir, (sat.feed,))
+    backfill_vault(spark, root, stages, model, years_by_feed=feed_years(stages), tables=[sat.table])
     return read_vault(spark, root, sat.table).select(*sat.columns)
 
 
@@ -622,8 +636,10 @@ def satellite_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _payments_build(spark: SparkSession, source_dir: str, tables=None) -> str:
+    """Load every year of the payments-only model into its own database folder."""
     root = new_workspace(spark, "payments-model")
-    build_warehouse(spark, source_dir, root, PAYMENTS_MODEL, tables=tables)
+    stages = stages_from_inputs(spark, source_dir, PAYMENTS_MODEL.feeds)
+    backfill_vault(spark, root, stages, PAYMENTS_MODEL, years_by_feed=feed_years(stages), tables=tables)
     return root
 
 
