@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from vaultline.operators import vault as V
 from vaultline.operators.conform import WAREHOUSE, rejected_rows, typed_rows
 from vaultline.operators.staging import drop_views, register_year_views, stage, stage_columns
-from vaultline.session import new_workspace
+from vaultline.session import ensure_checkpoint_dir, new_workspace
 from vaultline.sources import storage
 from vaultline.sources.tables import SCHEMAS, read_source
 from vaultline.specs import FULL_MODEL, PAYMENTS_MODEL, STAGES, HubSpec, LinkSpec, SatSpec, VaultModel
@@ -154,6 +154,48 @@ def stages_from_ods(
     return {f: stage(read_ods(spark, root, f), STAGES[f], load_date) for f in feeds}
 
 
+def load_staging_tables(
+    spark: SparkSession, staged: dict[str, DataFrame], root: str
+) -> tuple[dict[str, DataFrame], dict[str, list[int]]]:
+    """Type, hash and store every year of the feeds once; derive the ODS tables from it.
+
+    Each feed's stage is written as stage_<feed>, partitioned by year, and its
+    ODS is the projection of those rows; rejected rows go to quarantine.  The
+    vault loaders then read the stored stage, column-pruned, instead of typing
+    and hashing the input again for every table.  Returns the stored stages and
+    the years each feed filled.
+    """
+
+    def one(feed: str) -> tuple[str, list[int]]:
+        spec = WAREHOUSE[feed]
+        if spec.valid is not None:
+            storage.overwrite_years(rejected_rows(staged[feed], spec), _path(root, f"ods_reject_{feed}"))
+        staged_rows = stage(typed_rows(staged[feed], spec), STAGES[feed])
+        years = storage.overwrite_years(staged_rows, _path(root, f"stage_{feed}"))
+        ods_cols = [name for name, _ in spec.columns] + ["year"]
+        storage.overwrite_years(read_stage(spark, root, feed).select(*ods_cols), _path(root, f"ods_{feed}"), years)
+        return feed, years
+
+    filled = dict(run_concurrently([lambda f=f: one(f) for f in staged]))
+    years = sorted({y for ys in filled.values() for y in ys})
+    for feed, got in filled.items():
+        for table in (f"ods_{feed}", f"stage_{feed}"):
+            path = _path(root, table)
+            stale = [y for y in years if y not in got and storage.path_exists(spark, f"{path}/year={y}")]
+            if stale:
+                storage.overwrite_years(read_table_like(spark, root, table).limit(0), path, stale)
+    return {f: read_stage(spark, root, f) for f in staged}, filled
+
+
+def read_stage(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    return storage.read_table(spark, _path(root, f"stage_{feed}"), _stage_schema(spark, feed))
+
+
+def read_table_like(spark: SparkSession, root: str, table: str) -> DataFrame:
+    feed = table.split("_", 1)[1]
+    return read_stage(spark, root, feed) if table.startswith("stage_") else read_ods(spark, root, feed)
+
+
 def stages_from_inputs(spark: SparkSession, source_dir: str, feeds: Iterable[str]) -> dict[str, DataFrame]:
     """Hashed stages computed straight from the staged inputs, typed in the same plan.
 
@@ -234,7 +276,10 @@ def _one_pass_sat_task(spark, root, stages, sat: SatSpec, years_by_feed: dict[st
         path = _path(root, sat.table)
         if not years or len(years) > V.MAX_ONE_PASS_YEARS or storage.path_exists(spark, path):
             return sat.table, None
-        history = V.sat_history_batch(stages[sat.feed], sat)
+        # The distinct history feeds the parent check and several branches of
+        # the load; checkpointing it computes the stage hashes once.
+        ensure_checkpoint_dir(spark)
+        history = V.sat_history_batch(stages[sat.feed], sat).checkpoint(eager=True)
         if not V.hashdiff_is_functional(history, sat):
             return sat.table, None
         return sat.table, storage.append_rows(V.satellite_history_rows(history, sat, years), path)
@@ -359,9 +404,11 @@ def read_vault(spark: SparkSession, root: str, table: str, model: VaultModel = F
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, root: str, model: VaultModel = FULL_MODEL, tables=None):
-    """ODS for every year of the model's feeds, then the vault backfill; returns (stages, appended)."""
-    filled = load_ods_all_years(spark, staged_inputs(spark, source_dir, model.feeds), root)
-    stages = stages_from_ods(spark, root, model.feeds)
+    """Staging and ODS tables for every year of the model's feeds, then the vault backfill.
+
+    Returns (stages, appended rows per vault table).
+    """
+    stages, filled = load_staging_tables(spark, staged_inputs(spark, source_dir, model.feeds), root)
     appended = backfill_vault(spark, root, stages, model, years_by_feed=filled, tables=tables)
     return stages, appended
 
@@ -602,8 +649,7 @@ def warehouse_load_year(spark: SparkSession, source_dir: str, year: int = 2016)
     """The yearly run of `year` on a vault holding every earlier year; ODS rows and rows appended."""
     root = new_workspace(spark, "warehouse-year")
     staged = staged_inputs(spark, source_dir)
-    load_ods_all_years(spark, staged, root)
-    stages = stages_from_ods(spark, root, FEEDS)
+    stages, _ = load_staging_tables(spark, staged, root)
     earlier = {f: s.where(F.col("year") < year) for f, s in stages.items()}
     backfill_vault(spark, root, earlier)
     return _counts_frame(spark, load_warehouse_year(spark, staged, root, year))
@@ -613,8 +659,7 @@ def warehouse_retry_year(spark: SparkSession, source_dir: str, year: int = 2016)
     """Repeat a yearly run that stopped after the hubs and two links; vault sizes after the retry."""
     root = new_workspace(spark, "warehouse-retry")
     staged = staged_inputs(spark, source_dir)
-    load_ods_all_years(spark, staged, root)
-    stages = stages_from_ods(spark, root, FEEDS)
+    stages, _ = load_staging_tables(spark, staged, root)
     backfill_vault(spark, root, {f: s.where(F.col("year") < year) for f, s in stages.items()})
     stopped_after = [h.table for h in FULL_MODEL.hubs] + [lk.table for lk in FULL_MODEL.links[:2]]
     load_warehouse_year(spark, staged, root, year, tables=stopped_after)

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.session import ensure_checkpoint_dir
 from vaultline.sources import storage
 
 # Upper bound on partitions touched by one micro-batch; partition values are
@@ -39,6 +40,7 @@ def upsert_partitions(
     touched = [r[0] for r in touched_rows]
     if not touched:
         return []
+    ensure_checkpoint_dir(spark)
     stored = storage.read_table(spark, path, updates.schema).where(F.col(partition_col).isin(touched))
     combined = resolve(stored.select(*updates.columns), updates).checkpoint(eager=True)
     storage.overwrite_years(combined, path, touched, column=partition_col)
