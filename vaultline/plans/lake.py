@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from vaultline.operators import marts
 from vaultline.operators.conform import LAKE, typed_rows
 from vaultline.session import new_workspace
+from vaultline.sources.jobs import run_concurrently
 from vaultline.sources import storage
 from vaultline.sources.tables import SCHEMAS, read_source
 
@@ -58,10 +59,11 @@ def load_lake_year(spark: SparkSession, staged: dict[str, DataFrame], root: str,
     Returns (table_name, rows): the rows now in partition `year` of each table.
     Running it again for the same year leaves the same tables.
     """
-    counts: dict[str, int] = {}
-    for feed in LAKE_FEEDS:
+    def one(feed: str) -> tuple[str, int]:
         rows = typed_rows(staged[LAKE[feed].source], LAKE[feed], year)
-        counts[ods_table(feed)] = storage.overwrite_year(rows, table_path(root, ods_table(feed)), year)
+        return ods_table(feed), storage.overwrite_year(rows, table_path(root, ods_table(feed)), year)
+
+    counts = dict(run_concurrently([lambda f=f: one(f) for f in LAKE_FEEDS]))
     traffic_year = read_lake_table(spark, root, ods_table("traffic")).where(F.col("year") == year)
     counts[MART] = storage.overwrite_year(marts.user_traffic(traffic_year), table_path(root, MART), year)
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
@@ -81,10 +83,12 @@ def load_lake_all_years(
     among the feeds.  Returns the years loaded.
     """
     feeds = tuple(feeds)
-    filled: dict[str, list[int]] = {}
-    for feed in feeds:
+
+    def one(feed: str) -> tuple[str, list[int]]:
         rows = typed_rows(staged[LAKE[feed].source], LAKE[feed])
-        filled[ods_table(feed)] = storage.overwrite_years(rows, table_path(root, ods_table(feed)))
+        return ods_table(feed), storage.overwrite_years(rows, table_path(root, ods_table(feed)))
+
+    filled = dict(run_concurrently([lambda f=f: one(f) for f in feeds]))
     years = sorted({y for ys in filled.values() for y in ys})
     for feed in feeds:
         path = table_path(root, ods_table(feed))

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from vaultline.operators.conform import WAREHOUSE, rejected_rows, typed_rows
 from vaultline.operators.staging import drop_views, register_year_views, stage, stage_columns
 from vaultline.session import ensure_checkpoint_dir, new_workspace
 from vaultline.sources import storage
+from vaultline.sources.jobs import run_concurrently
 from vaultline.sources.tables import SCHEMAS, read_source
 from vaultline.specs import FULL_MODEL, PAYMENTS_MODEL, STAGES, HubSpec, LinkSpec, SatSpec, VaultModel
 
@@ -41,15 +41,6 @@ def _path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def run_concurrently(tasks: Iterable[Callable[[], object]], max_workers: int = 8) -> list[object]:
-    """Run independent Spark actions as concurrent jobs and return their results in order."""
-    tasks = list(tasks)
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        return list(pool.map(lambda t: t(), tasks))
-
-
 def staged_inputs(spark: SparkSession, source_dir: str, feeds: Iterable[str] = FEEDS) -> dict[str, DataFrame]:
     """Staged input tables by feed name."""
     return {f: read_source(spark, source_dir, WAREHOUSE[f].source) for f in feeds}
