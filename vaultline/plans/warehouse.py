@@ -50,13 +50,21 @@ def staged_inputs(spark: SparkSession, source_dir: str, feeds: Iterable[str] = F
 
 
 def load_ods_year(spark: SparkSession, staged: dict[str, DataFrame], root: str, year: int) -> dict[str, int]:
-    """Replace year `year` in the ODS (and quarantine) tables of the given feeds; rows per ODS table."""
+    """Replace year `year` in the staging, ODS and quarantine tables of the given feeds.
+
+    The year's rows are typed and hashed once into stage_<feed>; the ODS year
+    is their projection.  Returns rows per ODS table for that year.
+    """
 
     def one(feed: str) -> tuple[str, int]:
         spec = WAREHOUSE[feed]
         if spec.valid is not None:
             storage.overwrite_year(rejected_rows(staged[feed], spec, year), _path(root, f"ods_reject_{feed}"), year)
-        return f"ods_{feed}", storage.overwrite_year(typed_rows(staged[feed], spec, year), _path(root, f"ods_{feed}"), year)
+        staged_rows = stage(typed_rows(staged[feed], spec, year), STAGES[feed])
+        storage.overwrite_year(staged_rows, _path(root, f"stage_{feed}"), year)
+        ods_cols = [name for name, _ in spec.columns] + ["year"]
+        ods_rows = read_stage(spark, root, feed).where(F.col("year") == year).select(*ods_cols)
+        return f"ods_{feed}", storage.overwrite_year(ods_rows, _path(root, f"ods_{feed}"), year)
 
     return dict(run_concurrently([lambda f=f: one(f) for f in staged]))
 
@@ -417,7 +425,7 @@ def load_warehouse_year(
     Returns rows in each ODS table's year and rows appended to each vault table.
     """
     counts = load_ods_year(spark, staged, root, year)
-    stages = stages_from_ods(spark, root, staged.keys())
+    stages = {f: read_stage(spark, root, f) for f in staged}
     counts.update(load_vault_year(spark, root, stages, year, model, tables))
     return counts
 
@@ -427,10 +435,10 @@ def retry_warehouse_year(
 ) -> dict[str, int]:
     """Repeat the vault step of a yearly run that stopped part-way, reusing its load_date.
 
-    The ODS of the year is taken as written by the stopped run.  One writer per
+    The staged year is taken as written by the stopped run.  One writer per
     vault at a time: the retry must not run beside another load of the same root.
     """
-    stages = stages_from_ods(spark, root, model.feeds)
+    stages = {f: read_stage(spark, root, f) for f in model.feeds}
     load_date = dt.datetime(year + 1, 1, 1)
     return load_vault_year(spark, root, stages, year, model, retry_load_date=load_date)
 
