@@ -105,7 +105,7 @@ def _sat_stage(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def _load_years(spark, scratch, stage, sat: SatSpec, years, load_date_offset=0):
+def _load_years(spark, scratch, stage, sat: SatSpec, years):
     path = f"{scratch}/{sat.table}"
     added = []
     for y in years:
@@ -162,6 +162,31 @@ def test_pay_hashdiff_of_another_user_suppresses_a_row(spark, scratch):
     assert sorted(tuple(r) for r in stored) == [("u1", "hd7"), ("u2", "hd7")]
 
 
+def test_options_drop_null_keys_match_on_and_match_parent(spark):
+    hub = HubSpec("tariff", ("billing",))
+    cands = spark.createDataFrame([("h1", "Maxi", "billing - data lake", 2019), (None, "", "billing - data lake", 2019)], "pk string, key string, record_source string, year int")
+    empty = spark.createDataFrame([], "tariff_pk string, tariff_key string, load_date timestamp_ntz, record_source string")
+    assert V.new_hub_rows(cands, empty, hub).count() == 2
+    assert V.new_hub_rows(cands, empty, hub, drop_null_keys=True).count() == 1
+    link = FULL_MODEL.links[1]
+    schema = "user_account_pk string, user_pk string, account_pk string, load_date timestamp_ntz, record_source string"
+    t = dt.datetime
+    stored = spark.createDataFrame([("k", "u", "a1", t(2020, 1, 1), "payment - data lake")], schema)
+    batch = spark.createDataFrame([("k", "u", "a1", t(2021, 1, 1), "payment - data lake"), ("k", None, "a2", t(2021, 1, 1), "payment - data lake")], schema)
+    assert V.new_link_rows(batch, stored, link).count() == 0
+    assert V.new_link_rows(batch, stored, link, match_on=["user_account_pk", "user_pk", "account_pk"]).count() == 1
+    sat = FULL_MODEL.sats[1]
+    sschema = "user_pk string, pay_doc_type_pk string, pay_hashdiff string, pay_doc_num bigint, effective_from date, load_date timestamp_ntz, record_source string"
+    d = dt.date
+    stored = spark.createDataFrame([("u1", "v", "hd7", 7, d(2019, 3, 1), t(2020, 1, 1), "payment - data lake")], sschema)
+    batch = spark.createDataFrame(
+        [("u2", "v", "hd7", 7, d(2020, 3, 1), t(2021, 1, 1), "payment - data lake"), ("u1", "v", "hd8", 8, d(2020, 3, 1), t(2021, 1, 1), "payment - data lake")],
+        sschema,
+    )
+    assert sorted(r["user_pk"] for r in V.new_sat_rows(batch, stored, sat).collect()) == ["u1"]
+    assert sorted(r["user_pk"] for r in V.new_sat_rows(batch, stored, sat, match_parent=True).collect()) == ["u1", "u2"]
+
+
 def brute_force_satellite(rows: list[dict], sat: SatSpec) -> list[tuple]:
     """Plain-Python year loop over staged rows: the satellite change rule as stated."""
     stored: list[dict] = []

@@ -37,6 +37,3 @@ def hash_key(*cols: str | Column) -> Column:
         return F.md5(normalised(cols[0]))
     joined = F.concat_ws(SEPARATOR, *[F.coalesce(normalised(c), F.lit(NULL_PART)) for c in cols])
     return F.when(~joined.rlike(_ONLY_PLACEHOLDERS), F.md5(joined))
-
-
-hashdiff = hash_key

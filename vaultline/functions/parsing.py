@@ -85,12 +85,3 @@ def event_from_epoch_ms_whole_seconds(c: str | Column) -> Column:
     ms = _col(c)
     whole_seconds = ((ms - ms % 1000) / 1000).cast("long")
     return F.when(_epoch_ms_in_range(ms), F.timestamp_add("SECOND", whole_seconds, _epoch()))
-
-
-def text_of(c: str | Column) -> Column:
-    """A value printed as text the way the hash keys expect it.
-
-    Integers print plainly, decimals with their scale, dates as YYYY-MM-DD and
-    booleans as true/false; this is Spark's own cast to string.
-    """
-    return _col(c).cast("string")

@@ -47,8 +47,3 @@ def in_year_epoch_ms(c: str | Column, year: int, slack_ms: int = 0) -> Column:
 def load_date_of_year(year_col: str | Column) -> Column:
     """Load timestamp of a yearly run: 1 January of the following year, 00:00:00."""
     return F.make_timestamp_ntz(_col(year_col) + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-
-
-def load_date_literal(year: int, seconds: int = 0) -> Column:
-    ts = year_start(year + 1) + dt.timedelta(seconds=seconds)
-    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

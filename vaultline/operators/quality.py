@@ -49,7 +49,6 @@ EXPECTATIONS = (
     MEAN_BETWEEN,
     MEDIAN_BETWEEN,
 )
-_TABLE_LEVEL = (ROW_COUNT, COLUMN_COUNT, COLUMNS_ORDERED)
 
 RESULT_SCHEMA = T.StructType(
     [

@@ -83,9 +83,17 @@ def first_seen_hub_rows(candidates: DataFrame, hub: HubSpec, load_date=None) ->
     return keyed.unionByName(nulls)
 
 
-def new_hub_rows(candidates: DataFrame, stored: DataFrame, hub: HubSpec, load_date=None) -> DataFrame:
-    """Hub rows to append: first-seen rows whose key is not stored yet."""
+def new_hub_rows(
+    candidates: DataFrame, stored: DataFrame, hub: HubSpec, load_date=None, drop_null_keys: bool = False
+) -> DataFrame:
+    """Hub rows to append: first-seen rows whose key is not stored yet.
+
+    A NULL key never matches a stored one, so by default each run adds a NULL
+    row again; drop_null_keys=True leaves NULL keys out instead.
+    """
     rows = first_seen_hub_rows(candidates, hub, load_date)
+    if drop_null_keys:
+        rows = rows.where(F.col(hub.pk).isNotNull())
     return rows.join(stored.select(hub.pk).where(F.col(hub.pk).isNotNull()), hub.pk, "left_anti")
 
 
@@ -104,8 +112,16 @@ def first_year_link_rows(batch: DataFrame, link: LinkSpec) -> DataFrame:
     return keyed.unionByName(batch.where(F.col(link.pk).isNull()))
 
 
-def new_link_rows(batch: DataFrame, stored: DataFrame, link: LinkSpec) -> DataFrame:
-    """Batch rows whose key no stored row has; NULL keys never match and are always added."""
+def new_link_rows(batch: DataFrame, stored: DataFrame, link: LinkSpec, match_on: list[str] | None = None) -> DataFrame:
+    """Batch rows whose key no stored row has; NULL keys never match and are always added.
+
+    match_on widens the comparison from the link key to the given columns
+    (compared NULL-safe), so that later facts of a known key are kept too.
+    """
+    if match_on:
+        stored_rows = stored.select(*match_on).distinct()
+        same = [batch[c].eqNullSafe(stored_rows[c]) for c in match_on]
+        return batch.join(stored_rows, same, "left_anti")
     stored_keys = stored.select(link.pk).where(F.col(link.pk).isNotNull())
     return batch.join(stored_keys, link.pk, "left_anti")
 
@@ -134,12 +150,19 @@ def latest_rows(stored: DataFrame, parent: str) -> DataFrame:
     return keyed.join(newest, [parent, "load_date"], "left_semi")
 
 
-def new_sat_rows(batch: DataFrame, stored: DataFrame, sat: SatSpec) -> DataFrame:
-    """Batch rows whose hashdiff equals no hashdiff among the newest stored rows of the batch's parents."""
+def new_sat_rows(batch: DataFrame, stored: DataFrame, sat: SatSpec, match_parent: bool = False) -> DataFrame:
+    """Batch rows whose hashdiff equals no hashdiff among the newest stored rows of the batch's parents.
+
+    By default the hashdiff is compared whatever its parent, so one parent's
+    stored row can suppress another's; match_parent=True compares
+    (parent, hashdiff) instead, which is textbook change tracking.
+    """
     parents = batch.select(sat.parent).where(F.col(sat.parent).isNotNull()).distinct()
     touched = stored.select(sat.parent, sat.hashdiff, "load_date").join(parents, sat.parent, "left_semi")
-    latest = latest_rows(touched, sat.parent).select(sat.hashdiff).where(F.col(sat.hashdiff).isNotNull())
-    return batch.join(latest, sat.hashdiff, "left_anti")
+    latest = latest_rows(touched, sat.parent).where(F.col(sat.hashdiff).isNotNull())
+    if match_parent:
+        return batch.join(latest.select(sat.parent, sat.hashdiff), [sat.parent, sat.hashdiff], "left_anti")
+    return batch.join(latest.select(sat.hashdiff), sat.hashdiff, "left_anti")
 
 
 # ----------------------------------------------- satellite backfill, one pass
