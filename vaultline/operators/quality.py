@@ -138,10 +138,12 @@ def _kth_values(values: DataFrame, ranks: list[int], lo, hi, below: int) -> list
 def exact_median(values: DataFrame, column: str, accuracy: int = 10_000, max_window: int = 2_000_000):
     """Exact median of a numeric column (NULLs ignored) without holding the column in one task.
 
-    An approximate quantile pass brackets the two middle ranks; a counting
-    pass checks the bracket and how many distinct values it holds, narrowing it
-    with further quantile passes until it is small; only that bracket is then
-    ordered, as a frequency table.  Returns None when there are no values.
+    A counting pass checks how many values lie below and inside the current
+    bracket and estimates how many distinct values the bracket holds; while
+    that estimate is above max_window, an approximate quantile pass narrows
+    the bracket around the two middle ranks.  Only the final bracket is
+    ordered, as a frequency table, so a value repeated a billion times costs
+    one row.  Returns None when there are no values.
     """
     v = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     head = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
@@ -150,28 +152,35 @@ def exact_median(values: DataFrame, column: str, accuracy: int = 10_000, max_win
         return None
     ranks = [(n - 1) // 2, n // 2]
     lo, hi = head["lo"], head["hi"]
-    for _ in range(8):
-        window = v.where(F.col("v").between(lo, hi))
+    valid = (lo, hi, 0)
+    margin = 3.0 / accuracy
+    for _ in range(12):
+        inside_bracket = F.col("v").between(lo, hi)
         stats = v.agg(
             F.count_if(F.col("v") < lo).alias("below"),
-            F.count_if(F.col("v").between(lo, hi)).alias("inside"),
+            F.count_if(inside_bracket).alias("inside"),
+            F.approx_count_distinct(F.when(inside_bracket, F.col("v")), 0.05).alias("distinct"),
         ).first()
-        below, inside = int(stats["below"]), int(stats["inside"])
+        below, inside, distinct = int(stats["below"]), int(stats["inside"]), int(stats["distinct"])
         if not (below <= ranks[0] and ranks[1] < below + inside):
-            lo, hi = head["lo"], head["hi"]
-            below, inside = 0, n
-        distinct = window.select("v").distinct().count() if inside > max_window else inside
-        if distinct <= max_window:
-            return _midpoint(_kth_values(v, ranks, lo, hi, below))
-        # Narrow: quantiles of the bracket around the middle ranks, widened by
-        # the rank error of the sketch.
-        margin = 3.0 / accuracy
+            # The sketch missed the middle ranks: go back to the last bracket that
+            # held them and narrow it again with a wider margin.
+            lo, hi, below = valid
+            margin *= 4
+            inside_bracket = F.col("v").between(lo, hi)
+            inside = int(v.agg(F.count_if(inside_bracket).alias("inside")).first()["inside"])
+        else:
+            valid = (lo, hi, below)
+            if distinct <= max_window:
+                break
         p_lo = max(0.0, (ranks[0] - below) / inside - margin)
         p_hi = min(1.0, (ranks[1] - below + 1) / inside + margin)
+        window = v.where(inside_bracket)
         bounds = window.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("b")).first()["b"]
         if bounds[0] == lo and bounds[1] == hi:
-            return _midpoint(_kth_values(v, ranks, lo, hi, below))
+            break
         lo, hi = bounds[0], bounds[1]
+    lo, hi, below = valid
     return _midpoint(_kth_values(v, ranks, lo, hi, below))
 
 
