@@ -277,6 +277,19 @@ def test_retry_after_stopped_run_equals_clean_run(spark, data_dir, scratch):
     assert _table_rows(spark, roots["clean"], FULL_MODEL) == _table_rows(spark, roots["retried"], FULL_MODEL)
 
 
+def test_backfill_resumes_after_a_stopped_run(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "odd")
+    clean = f"{scratch}/clean"
+    W.build_warehouse(spark, source, clean)
+    resumed = f"{scratch}/resumed"
+    stopped = [h.table for h in FULL_MODEL.hubs[:5]] + [FULL_MODEL.links[0].table, FULL_MODEL.sats[0].table]
+    W.build_warehouse(spark, source, resumed, tables=stopped)
+    W.build_warehouse(spark, source, resumed)
+    assert _table_rows(spark, clean, FULL_MODEL) == _table_rows(spark, resumed, FULL_MODEL)
+    _, again = W.build_warehouse(spark, source, resumed)
+    assert sum(again.values()) == 0
+
+
 def test_hub_and_link_reruns_add_nothing_for_known_keys(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
     stages, _ = W.build_warehouse(spark, source, scratch, tables=[t for t in FULL_MODEL.tables if "_sat_" not in t])

@@ -94,7 +94,8 @@ def new_hub_rows(
     rows = first_seen_hub_rows(candidates, hub, load_date)
     if drop_null_keys:
         rows = rows.where(F.col(hub.pk).isNotNull())
-    return rows.join(stored.select(hub.pk).where(F.col(hub.pk).isNotNull()), hub.pk, "left_anti")
+    kept = rows.join(stored.select(hub.pk).where(F.col(hub.pk).isNotNull()), hub.pk, "left_anti")
+    return kept.select(*rows.columns)
 
 
 # ---------------------------------------------------------------------- links
@@ -121,9 +122,9 @@ def new_link_rows(batch: DataFrame, stored: DataFrame, link: LinkSpec, match_on:
     if match_on:
         stored_rows = stored.select(*match_on).distinct()
         same = [batch[c].eqNullSafe(stored_rows[c]) for c in match_on]
-        return batch.join(stored_rows, same, "left_anti")
+        return batch.join(stored_rows, same, "left_anti").select(*batch.columns)
     stored_keys = stored.select(link.pk).where(F.col(link.pk).isNotNull())
-    return batch.join(stored_keys, link.pk, "left_anti")
+    return batch.join(stored_keys, link.pk, "left_anti").select(*batch.columns)
 
 
 def lost_link_facts(batch: DataFrame, link: LinkSpec) -> DataFrame:
@@ -161,8 +162,10 @@ def new_sat_rows(batch: DataFrame, stored: DataFrame, sat: SatSpec, match_parent
     touched = stored.select(sat.parent, sat.hashdiff, "load_date").join(parents, sat.parent, "left_semi")
     latest = latest_rows(touched, sat.parent).where(F.col(sat.hashdiff).isNotNull())
     if match_parent:
-        return batch.join(latest.select(sat.parent, sat.hashdiff), [sat.parent, sat.hashdiff], "left_anti")
-    return batch.join(latest.select(sat.hashdiff), sat.hashdiff, "left_anti")
+        kept = batch.join(latest.select(sat.parent, sat.hashdiff), [sat.parent, sat.hashdiff], "left_anti")
+    else:
+        kept = batch.join(latest.select(sat.hashdiff), sat.hashdiff, "left_anti")
+    return kept.select(*batch.columns)
 
 
 # ----------------------------------------------- satellite backfill, one pass

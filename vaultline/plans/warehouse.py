@@ -229,7 +229,8 @@ def _hub_task(spark, root, stages, hub: HubSpec, stored_filter=None, load_date=N
         basis = stored.where(stored_filter) if stored_filter is not None else stored
         rows = V.new_hub_rows(cands, basis, hub, load_date)
         if dedupe_stored:
-            rows = rows.subtract(stored)
+            # EXCEPT compares by position, so align the columns first.
+            rows = rows.select(*stored.columns).subtract(stored)
         return hub.table, storage.append_rows(rows, _path(root, hub.table))
 
     return task
@@ -245,7 +246,8 @@ def _link_task(spark, root, stages, link: LinkSpec, first_year_only: bool, store
         basis = stored.where(stored_filter) if stored_filter is not None else stored
         rows = V.new_link_rows(batch, basis, link)
         if dedupe_stored:
-            rows = rows.subtract(stored)
+            # EXCEPT compares by position, so align the columns first.
+            rows = rows.select(*stored.columns).subtract(stored)
         return link.table, storage.append_rows(rows, _path(root, link.table))
 
     return task
@@ -258,7 +260,8 @@ def _sat_task(spark, root, staged_year: DataFrame, sat: SatSpec, stored_filter=N
         basis = stored.where(stored_filter) if stored_filter is not None else stored
         rows = V.new_sat_rows(batch, basis, sat)
         if dedupe_stored:
-            rows = rows.subtract(stored)
+            # EXCEPT compares by position, so align the columns first.
+            rows = rows.select(*stored.columns).subtract(stored)
         return sat.table, storage.append_rows(rows, _path(root, sat.table))
 
     return task
@@ -304,18 +307,32 @@ def backfill_vault(
     """
     wanted = set(tables) if tables is not None else set(model.tables)
     appended: dict[str, int] = {}
+    # A table that already holds rows may hold part of this backfill (a run that
+    # stopped): rows carrying these years' load dates are ignored when deciding
+    # what to add, and only rows not stored yet are appended.
+    existing = {t for t in wanted if storage.path_exists(spark, _path(root, t))}
+    needs_years = bool(existing) or any(s.table in wanted for s in model.sats)
+    if needs_years and not years_by_feed:
+        years_by_feed = feed_years(stages)
+    years_by_feed = years_by_feed or {}
+    all_years = sorted({y for ys in years_by_feed.values() for y in ys})
+    loaded = [F.lit(dt.datetime(y + 1, 1, 1).isoformat(sep=" ")).cast("timestamp_ntz") for y in all_years]
+    resume = {"stored_filter": F.col("load_date").isNull() | ~F.col("load_date").isin(loaded), "dedupe_stored": True}
+
+    def extra(table: str) -> dict:
+        return resume if table in existing and loaded else {}
+
     hub_link_tasks = [
-        _hub_task(spark, root, stages, hub) for hub in model.hubs if hub.table in wanted
-    ] + [_link_task(spark, root, stages, link, first_year_only=True) for link in model.links if link.table in wanted]
+        _hub_task(spark, root, stages, hub, **extra(hub.table)) for hub in model.hubs if hub.table in wanted
+    ] + [
+        _link_task(spark, root, stages, link, first_year_only=True, **extra(link.table))
+        for link in model.links
+        if link.table in wanted
+    ]
     appended.update(dict(run_concurrently(hub_link_tasks)))
 
     sats = [s for s in model.sats if s.table in wanted]
     if sats:
-        if years_by_feed is None:
-            years_by_feed = {
-                f: sorted(int(r[0]) for r in stages[f].select("year").distinct().collect())
-                for f in {s.feed for s in sats}
-            }
         one_pass = {s.table: None for s in sats}
         if one_pass_satellites:
             one_pass = dict(run_concurrently([_one_pass_sat_task(spark, root, stages, s, years_by_feed) for s in sats]))
@@ -325,8 +342,14 @@ def backfill_vault(
         for sat in sats:
             appended[sat.table] = 0
         for year in years:
+            this_load = F.lit(dt.datetime(year + 1, 1, 1).isoformat(sep=" ")).cast("timestamp_ntz")
+            # Resuming: the change test of year Y sees only what was stored before
+            # Y's load, not rows that a stopped run stored for Y or later years.
+            again = {"stored_filter": F.col("load_date").isNull() | (F.col("load_date") < this_load), "dedupe_stored": True}
             tasks = [
-                _sat_task(spark, root, stages[s.feed].where(F.col("year") == year), s)
+                _sat_task(
+                    spark, root, stages[s.feed].where(F.col("year") == year), s, **(again if s.table in existing else {})
+                )
                 for s in sats
                 if year in years_by_feed.get(s.feed, [])
             ]
@@ -532,7 +555,7 @@ def _hub_query(spark: SparkSession, source_dir: str, name: str, model: VaultMode
     hub = next(h for h in model.hubs if h.name == name)
     root = new_workspace(spark, f"hub-{name}")
     stages = stages_from_inputs(spark, source_dir, hub.feeds)
-    backfill_vault(spark, root, stages, model, years_by_feed={}, tables=[hub.table])
+    backfill_vault(spark, root, stages, model, tables=[hub.table])
     return read_vault(spark, root, hub.table).select(*hub.columns)
 
 
@@ -575,7 +598,7 @@ def _link_query(spark: SparkSession, source_dir: str, name: str, model: VaultMod
     link = next(lk for lk in model.links if lk.name == name)
     root = new_workspace(spark, f"link-{name}")
     stages = stages_from_inputs(spark, source_dir, (link.feed,))
-    backfill_vault(spark, root, stages, model, years_by_feed={}, tables=[link.table])
+    backfill_vault(spark, root, stages, model, tables=[link.table])
     return read_vault(spark, root, link.table).select(*link.columns)
 
 
