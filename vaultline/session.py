@@ -1,13 +1,13 @@
 """Session settings and the shared folder the jobs write to.
 
-Jobs write their tables under the folder named by spark.checkpoint.dir, which a
-cluster points at shared storage.  Only a local session without that setting
-gets a private temporary folder, as in tests.
+Jobs write their intermediate and returned tables under the folder named by
+spark.checkpoint.dir, which a cluster points at shared storage, or in the
+warehouse folder when that is not set.  These folders go when the application
+ends.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,15 +24,23 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "vaultline") -> SparkSession:
-    """A session with the recommended settings; the web UI stays off."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "vaultline", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with the recommended settings; the web UI stays off.
+
+    Settings that are not given stay as the cluster has them.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -42,23 +50,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables, read from the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="vaultline-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/vaultline/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared root for one run of a job, removed when the application ends."""
+    path = f"{shared_root(spark)}/vaultline/{label}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -67,6 +70,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = shared_root(spark)
-    sc.setCheckpointDir(f"{root}/checkpoints")
+    sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
     return sc.getCheckpointDir()
