@@ -68,7 +68,7 @@ def byte_view(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return data, offsets - offsets[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of all batches, in batches of about limit text bytes, to bound memory."""
     for batch in batches:
         i = batch.schema.get_field_index(column)
@@ -110,3 +110,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """The hash of each word, and the offsets of the texts among the words."""
     starts, ends, at = words(data, offsets)
     return span_hashes(rolling_sums(data, True), starts, ends), at
+
+
+def hashed_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """word_hashes of any number of texts, a few at a time to bound memory."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in pieces(iter([pa.record_batch([texts], ["text"])])):
+        own, at = word_hashes(*byte_view(part.column(0)))
+        hashes.append(own)
+        counts.append(np.diff(at))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))

@@ -53,7 +53,7 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    for batch in arrow_text.pieces(batches, limit=2 << 20):
+    for batch in arrow_text.pieces(batches):
         data, offsets = arrow_text.byte_view(batch.column(0))
         buckets = _buckets(data, offsets)
         languages, which = np.unique(np.array(batch.column(1).to_pylist(), object), return_inverse=True)
@@ -145,7 +145,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for part in arrow_text.pieces(iter([batch]), limit=2 << 20):
+            for part in arrow_text.pieces(iter([batch])):
                 shares = model.proportions(*arrow_text.byte_view(part.column("text")))
                 known = np.array([bool(t and _LETTER.search(t)) for t in part.column("text").to_pylist()]) & bool(model.languages)
                 best = shares.argmax(1) if model.languages else None

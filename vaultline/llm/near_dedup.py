@@ -38,7 +38,7 @@ TOKENS = 48
 # Share of equal minwise tokens below the wanted similarity that still leads to a full comparison.
 MARGIN = 0.2
 # Rows that a task compares at a time, without and with their texts.
-LIGHT_ROWS, TEXT_ROWS = 50_000, 4_000
+LIGHT_ROWS, TEXT_ROWS = 50_000, 1_500
 
 _MULTIPLIERS = np.random.default_rng(71).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SETS = "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>"
@@ -46,7 +46,7 @@ _SETS = "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of all texts, and the texts' offsets among them."""
-    hashes, at = arrow_text.word_hashes(*arrow_text.byte_view(texts))
+    hashes, at = arrow_text.hashed_words(texts)
     n_words = np.diff(at)
     joined = np.zeros(len(hashes), np.uint64)
     for i in range(words):

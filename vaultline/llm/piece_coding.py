@@ -35,7 +35,7 @@ MARK = "▁"
 _MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _UNKNOWN_PENALTY = 10.0
 # Words and pairs of pieces that a task remembers; it starts anew when there are more.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class PieceModel:
@@ -156,7 +156,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = _model(model_file)
-        for batch in arrow_text.pieces(batches, limit=8 << 20):
+        for batch in arrow_text.pieces(batches, limit=2 << 20):
             coded = model.encode(batch.column("text").to_pylist(), known)
             offsets = np.cumsum([0, *map(len, coded)], dtype=np.int64) // 4
             ids = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(coded), np.int32)))

@@ -35,7 +35,7 @@ from vaultline.llm.store import read_documents, text_bytes, written
 
 N_GRAM = 20
 # Text bytes whose runs one task compares.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _RUN = np.dtype([("gram", "<u4"), ("content", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("strings", "u1")])
 _LEFTOVER = np.dtype([("gram", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("strings", "u1")])
@@ -84,7 +84,7 @@ def string_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
 
 def _runs(docs: DataFrame, length: int, parts: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrow_text.pieces(batches, limit=8 << 20):
+        for batch in arrow_text.pieces(batches):
             gram, content, text, start, strings = string_runs(*arrow_text.byte_view(batch.column(1)), length)
             part = (gram.astype(np.uint64) >> np.uint64(32)) % np.uint64(parts)
             rows = np.empty(len(gram), _RUN)
