@@ -48,7 +48,7 @@ def screened(batch: DataFrame, filters: DataFrame) -> DataFrame:
     """The distinct texts of a batch, with may_be_known from the filters of their buckets."""
 
     def probe(texts: pa.Table, filters: pa.Table) -> pa.Table:
-        hits = pa.array([False] * texts.num_rows)
+        hits = pa.array([False] * texts.num_rows, pa.bool_())
         if filters.num_rows and texts.num_rows:
             hits = pa.array(fuse_filter.may_contain(filters["filter"][0].as_py(), texts["screen"].to_numpy()))
         return texts.append_column("may_be_known", hits)

@@ -39,6 +39,8 @@ TOKENS = 48
 MARGIN = 0.2
 # Rows that a task compares at a time, without and with their texts.
 LIGHT_ROWS, TEXT_ROWS = 50_000, 1_500
+# At most so many buckets of ids are broadcast, whatever the input.
+ID_BUCKETS = 1 << 20
 
 _MULTIPLIERS = np.random.default_rng(71).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SETS = "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>"
@@ -162,7 +164,11 @@ def _confirmed(groups: DataFrame, docs: DataFrame, words: int, similarity: int)
             begin = end
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    rows = groups.join(docs.select("doc_id", "text"), "doc_id")
+    # Most texts belong to no group; those whose id shares no bucket with a member's aren't shuffled.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
+    needed = F.broadcast(groups.select(bucket.alias("id_bucket")).distinct())
+    texts = docs.select("doc_id", "text").join(needed, bucket == F.col("id_bucket"), "left_semi")
+    rows = groups.join(texts, "doc_id")
     parts = F.pmod(F.xxhash64("group"), F.lit(max(1, groups.count() // TEXT_ROWS)))
     return rows.groupBy(parts.alias("part")).applyInArrow(verify, "a long, b long")
 
