@@ -16,12 +16,7 @@ from vaultline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="vaultline-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="vaultline-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
-    yield session
+    yield build_session("local[4]", 8, "vaultline-tests", tempfile.mkdtemp(prefix="vaultline-tests-"))
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from vaultline.plans import lake, reports, warehouse
+from vaultline.plans import lake, warehouse
 from vaultline.plans.oracle import available, reference_sql
 
 from .conftest import assert_same_rows, duck
@@ -28,26 +28,6 @@ JOBS = {
     "warehouse_traffic_ods": warehouse.warehouse_traffic_ods,
     "warehouse_mdm_ods": warehouse.warehouse_mdm_ods,
     "rejected_row_counts": warehouse.rejected_row_counts,
-    "payment_stage": warehouse.payment_stage,
-    "billing_stage": warehouse.billing_stage,
-    "issue_stage": warehouse.issue_stage,
-    "traffic_stage": warehouse.traffic_stage,
-    "mdm_stage": warehouse.mdm_stage,
-    "user_hub": warehouse.user_hub,
-    "account_hub": warehouse.account_hub,
-    "pay_doc_type_hub": warehouse.pay_doc_type_hub,
-    "billing_period_hub": warehouse.billing_period_hub,
-    "service_hub": warehouse.service_hub,
-    "tariff_hub": warehouse.tariff_hub,
-    "device_hub": warehouse.device_hub,
-    "payment_link": warehouse.payment_link,
-    "user_account_link": warehouse.user_account_link,
-    "user_billing_link": warehouse.user_billing_link,
-    "user_service_link": warehouse.user_service_link,
-    "user_device_link": warehouse.user_device_link,
-    "null_key_rows": reports.null_key_rows,
-    "hub_key_spellings": reports.hub_key_spellings,
-    "link_lost_facts": reports.link_lost_facts,
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Placeholder for a missing part of a composite key, and the separator between parts.
 NULL_PART = "^^"
 SEPARATOR = "||"
-_ONLY_PLACEHOLDERS = r"^(\^\^|\|\|)+$"
+_ONLY_PLACEHOLDERS = r"^(\^\^|\|\|)+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 # An amount is an optional minus sign, digits, and optionally a point with one
 # or two digits, after trimming spaces ("12", "-12.5", " 12.75 ").
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # A customer id written as text is an optional minus sign and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
-# Epoch milliseconds that still fall inside the years 0001 to 9999.
-_MIN_EPOCH_MS = -62135596800000
-_MAX_EPOCH_MS = 253402300799999
+# A timestamp counts microseconds in 64 bits; larger values have no timestamp at all.
+_MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def _epoch() -> Column:
@@ -65,7 +64,7 @@ def int_id_valid(c: str | Column) -> Column:
 
 
 def _epoch_ms_in_range(ms: Column) -> Column:
-    return ms.between(_MIN_EPOCH_MS, _MAX_EPOCH_MS)
+    return ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)
 
 
 def event_from_epoch_ms(c: str | Column) -> Column:
@@ -83,5 +82,4 @@ def event_from_epoch_ms_whole_seconds(c: str | Column) -> Column:
     Integer division truncates toward zero, as the warehouse's integer division does.
     """
     ms = _col(c)
-    whole_seconds = ((ms - ms % 1000) / 1000).cast("long")
-    return F.when(_epoch_ms_in_range(ms), F.timestamp_add("SECOND", whole_seconds, _epoch()))
+    return F.when(_epoch_ms_in_range(ms), F.timestamp_add("MILLISECOND", ms - ms % 1000, _epoch()))

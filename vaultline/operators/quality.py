@@ -4,15 +4,16 @@ A rule names a table, an expectation, a column and its arguments.  All the
 rules of one table are answered by a single aggregate over that table, so a
 suite reads each table once (exact medians add their own passes, below).  The
 rules themselves are configuration: they are read to the driver to build the
-plan, and their number is capped.
+plan.  Distinct values are counted in a pass of their own for each column.
 
 Results per rule: observed value (as a count, a number or text, depending on
 the expectation) and success.  A rule naming an unknown expectation, table or
-column fails.
+column, or lacking a bound that its column can be compared with, fails.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -22,7 +23,8 @@ from pyspark.sql import types as T
 
 from vaultline.functions.parsing import amount_decimal
 
-MAX_RULES = 10_000
+# Aggregates that one pass over a table computes at most; more rules take more passes.
+RULES_PER_PASS = 100
 
 ROW_COUNT = "expect_table_row_count_to_equal"
 COLUMN_COUNT = "expect_table_column_count_to_equal"
@@ -75,11 +77,9 @@ class Rule:
     value_set: tuple[str, ...] | None = None
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Read the rule table (configuration, a bounded number of rows) into Rule objects."""
-    rows = rules.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} quality rules")
+def load_rules(rules: DataFrame) -> list[Rule]:
+    """Read the rule table, which is configuration, into Rule objects."""
+    rows = rules.collect()
     return [
         Rule(
             int(r["rule_id"]),
@@ -97,6 +97,18 @@ def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
 # ------------------------------------------------------------ column values
 
 
+def _number(value: str | None) -> float:
+    """A bound as a number; a missing or malformed one is NaN, which no value satisfies."""
+    try:
+        return float(value) if value is not None else math.nan
+    except ValueError:
+        return math.nan
+
+
+def _is_numeric(df: DataFrame, column: str | None) -> bool:
+    return column in df.columns and isinstance(df.schema[column].dataType, (T.NumericType, T.StringType))
+
+
 def _numeric_values(df: DataFrame, column: str) -> Column:
     """The column as numbers: numeric columns as they are, text read as well-formed amounts."""
     dtype = df.schema[column].dataType
@@ -106,7 +118,9 @@ def _numeric_values(df: DataFrame, column: str) -> Column:
 
 
 def _bound(value: str | None, dtype: T.DataType) -> Column:
-    return F.lit(value).cast(dtype)
+    if isinstance(dtype, T.IntegralType):
+        return F.lit(value).try_cast("decimal(38,6)")
+    return F.lit(value).try_cast(dtype)
 
 
 def _exact_mean(values: Column, dtype: T.DataType) -> Column:
@@ -199,6 +213,7 @@ class _Pending:
     rule: Rule
     exprs: list[Column]
     finish: object  # callable(row) -> (count, number, text, success)
+    distinct: bool = False  # whether exprs read the distinct non-NULL values instead of the rows
 
 
 def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
@@ -216,33 +231,33 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
     if rule.expectation == NOT_NULL:
         return _Pending(rule, [F.count_if(c.isNull()).alias(tag)], lambda r: (r[tag], None, None, r[tag] == 0))
     if rule.expectation == UNIQUE_COUNT:
-        lo, hi = int(rule.min_value), int(rule.max_value)
+        lo, hi = _number(rule.min_value), _number(rule.max_value)
         if approx:
             e = F.approx_count_distinct(c, 0.02).alias(tag)
             return _Pending(rule, [e], lambda r: (None, float(r[tag]), None, lo <= r[tag] <= hi))
-        e = F.count_distinct(c).alias(tag)
-        return _Pending(rule, [e], lambda r: (r[tag], None, None, lo <= r[tag] <= hi))
+        return _Pending(rule, [F.count(F.lit(1)).alias(tag)], lambda r: (r[tag], None, None, lo <= r[tag] <= hi), distinct=True)
     if rule.expectation == DISTINCT_SET:
         expected = sorted(set(rule.value_set or ()))
         member = c.isin(expected) if expected else F.lit(False)
         exprs = [
-            F.count_distinct(c).alias(tag),
-            F.count_if(c.isNotNull() & ~member).alias(tag + "_extra"),
-            F.count_distinct(F.when(member, c)).alias(tag + "_present"),
+            F.count(F.lit(1)).alias(tag),
+            F.count_if(~member).alias(tag + "_extra"),
+            F.count_if(member).alias(tag + "_present"),
         ]
         return _Pending(
             rule,
             exprs,
             lambda r: (r[tag], None, None, r[tag + "_extra"] == 0 and r[tag + "_present"] == len(expected)),
+            distinct=True,
         )
     if rule.expectation == VALUES_BETWEEN:
-        lo = F.lit(rule.min_value).cast("timestamp_ntz")
-        hi = F.lit(rule.max_value).cast("timestamp_ntz")
+        lo = F.lit(rule.min_value).try_cast("timestamp_ntz")
+        hi = F.lit(rule.max_value).try_cast("timestamp_ntz")
         if isinstance(dtype, T.StringType):
             as_time = F.try_to_timestamp(c).cast("timestamp_ntz")
         else:
             as_time = c.cast("timestamp_ntz")
-        outside = c.isNotNull() & (as_time.isNull() | (as_time < lo) | (as_time > hi))
+        outside = c.isNotNull() & ~F.coalesce(as_time.between(lo, hi), F.lit(False))
         return _Pending(rule, [F.count_if(outside).alias(tag)], lambda r: (r[tag], None, None, r[tag] == 0))
     if rule.expectation in (MIN_BETWEEN, MAX_BETWEEN):
         agg = F.min(c) if rule.expectation == MIN_BETWEEN else F.max(c)
@@ -253,14 +268,16 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
             [agg.cast("string").alias(tag), ok.alias(tag + "_ok")],
             lambda r: (None, None, r[tag], bool(r[tag + "_ok"])),
         )
+    if not _is_numeric(df, col):
+        return None
     if rule.expectation == MEAN_BETWEEN:
-        lo, hi = float(rule.min_value), float(rule.max_value)
+        lo, hi = _number(rule.min_value), _number(rule.max_value)
         e = _exact_mean(_numeric_values(df, col), df.schema[col].dataType).alias(tag)
         return _Pending(
             rule, [e], lambda r: (None, r[tag], None, r[tag] is not None and lo <= r[tag] <= hi)
         )
     if rule.expectation == MEDIAN_BETWEEN and approx:
-        lo, hi = float(rule.min_value), float(rule.max_value)
+        lo, hi = _number(rule.min_value), _number(rule.max_value)
         e = F.percentile_approx(_numeric_values(df, col), 0.5, 10_000).cast("double").alias(tag)
         return _Pending(
             rule, [e], lambda r: (None, r[tag], None, r[tag] is not None and lo <= r[tag] <= hi)
@@ -285,23 +302,23 @@ def evaluate(
                 results.append(out + (None, None, None, False))
             elif rule.expectation == COLUMN_COUNT:
                 n = len(df.columns)
-                results.append(out + (n, None, None, rule.min_value is not None and n == int(rule.min_value)))
+                results.append(out + (n, None, None, n == _number(rule.min_value)))
             elif rule.expectation == COLUMNS_ORDERED:
                 names = list(df.columns)
                 results.append(out + (None, None, ",".join(names), list(rule.value_set or ()) == names))
             elif rule.expectation == ROW_COUNT:
                 tag = f"r{rule.rule_id}"
-                expected = int(rule.min_value) if rule.min_value is not None else None
+                expected = _number(rule.min_value)
                 pending.append(
                     _Pending(rule, [F.count(F.lit(1)).alias(tag)], lambda r, t=tag, e=expected: (r[t], None, None, r[t] == e))
                 )
             elif rule.expectation == MEDIAN_BETWEEN and not approx:
-                if rule.column_name not in df.columns:
+                if not _is_numeric(df, rule.column_name):
                     results.append(out + (None, None, None, False))
                     continue
                 values = df.select(_numeric_values(df, rule.column_name).alias("v"))
                 median = exact_median(values, "v")
-                lo, hi = float(rule.min_value), float(rule.max_value)
+                lo, hi = _number(rule.min_value), _number(rule.max_value)
                 results.append(out + (None, median, None, median is not None and lo <= median <= hi))
             else:
                 p = _plan_rule(rule, df, approx)
@@ -309,9 +326,14 @@ def evaluate(
                     results.append(out + (None, None, None, False))
                 else:
                     pending.append(p)
-        if pending:
-            row = df.agg(*[e for p in pending for e in p.exprs]).first().asDict()
-            for p in pending:
+        whole = [p for p in pending if not p.distinct]
+        passes = [(df, whole[i : i + RULES_PER_PASS]) for i in range(0, len(whole), RULES_PER_PASS)]
+        for column in dict.fromkeys(p.rule.column_name for p in pending if p.distinct):
+            values = df.select(column).where(F.col(column).isNotNull()).distinct()
+            passes.append((values, [p for p in pending if p.distinct and p.rule.column_name == column]))
+        for frame, group in passes:
+            row = frame.agg(*[e for p in group for e in p.exprs]).first().asDict()
+            for p in group:
                 count, number, text, ok = p.finish(row)
                 results.append(
                     (p.rule.rule_id, p.rule.table_name, p.rule.column_name, p.rule.expectation)

@@ -18,7 +18,7 @@ from vaultline.sources.tables import read_source, table_path
 
 def _tables(spark: SparkSession, source_dir: str, rules: list[Q.Rule]) -> dict[str, DataFrame]:
     names = sorted({r.table_name for r in rules})
-    return {n: read_source(spark, source_dir, n) for n in names if path_exists(spark, table_path(source_dir, n))}
+    return {n: spark.read.parquet(table_path(source_dir, n)) for n in names if path_exists(spark, table_path(source_dir, n))}
 
 
 def run_suite(spark: SparkSession, source_dir: str, approx: bool = False, expectation: str | None = None) -> DataFrame:

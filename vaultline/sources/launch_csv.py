@@ -2,33 +2,22 @@
 
 The format: comma separated, CRLF line ends, a field quoted with '"' only when
 it holds a comma, a quote or a line break, inner quotes doubled, booleans as
-True/False, and NULL and '' both as an empty field.  Spark's CSV writer gives
-exactly that with the options below; whitespace is kept as it is.
+True/False, and NULL and '' both as an empty field.  Lines are put together
+here and written as text, since a CSV writer would change line breaks within
+fields.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.operators.launches import FIELDS
 
-WRITE_OPTIONS = {
-    "header": "false",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "false",
-    "emptyValue": "",
-    "nullValue": "",
-    "lineSep": "\r\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
+LINE_END = "\r\n"
 
 READ_SCHEMA = T.StructType(
     [T.StructField(n, T.LongType() if n == "flight_number" else T.StringType()) for n in FIELDS]
@@ -36,9 +25,15 @@ READ_SCHEMA = T.StructType(
 )
 
 
-def _encoded(rows: DataFrame) -> DataFrame:
-    success = F.initcap(F.col("launch_success").cast("string"))
-    return rows.select(*[success.alias(f) if f == "launch_success" else F.col(f) for f in FIELDS], "year", "rocket")
+def _line(rows: DataFrame) -> DataFrame:
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        if name == "launch_success":
+            return F.initcap(text)
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
+
+    return rows.select(F.concat_ws(",", *[field(f) for f in FIELDS]).alias("line"), "year", "rocket")
 
 
 def write_launch_csv(rows: DataFrame, base: str, folders: Iterable[tuple[int, str]]) -> list[tuple[int, str]]:
@@ -49,19 +44,19 @@ def write_launch_csv(rows: DataFrame, base: str, folders: Iterable[tuple[int, st
     empty.  Other folders are untouched.  Returns the folders that got rows.
     """
     obs = Observation("launch_folders")
-    encoded = _encoded(rows).hint("rebalance", "year", "rocket")
+    lines = _line(rows).hint("rebalance", "year", "rocket")
     writer = (
-        encoded.observe(obs, F.collect_set(F.struct("year", "rocket")).alias("folders"))
+        lines.observe(obs, F.collect_set(F.struct("year", "rocket")).alias("folders"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**WRITE_OPTIONS)
+        .option("lineSep", LINE_END)
         .partitionBy("year", "rocket")
     )
-    writer.csv(base)
+    writer.text(base)
     filled = {(int(f["year"]), f["rocket"]) for f in obs.get["folders"]}
-    empty = _encoded(rows).limit(0).drop("year", "rocket")
+    empty = _line(rows).limit(0).drop("year", "rocket")
     for year, rocket in sorted(set(folders) - filled):
-        empty.write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{base.rstrip('/')}/year={year}/rocket={rocket}")
+        empty.write.mode("overwrite").text(f"{base.rstrip('/')}/year={year}/rocket={rocket}")
     return sorted(filled)
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 YEAR = "year"
 
@@ -27,6 +28,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def stream_files(reader: DataStreamReader, spark: SparkSession, folder: str, file_name: str) -> DataFrame:
+    """Stream a Parquet table of a folder, whether it is one file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{file_name}"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if "*" not in file_name and files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table, or an empty one with the schema when nothing was written yet."""
     if not path_exists(spark, path):

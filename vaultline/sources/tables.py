@@ -107,7 +107,3 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(source_dir, name))
-
-
-def read_sources(spark: SparkSession, source_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    return {n: read_source(spark, source_dir, n) for n in names}

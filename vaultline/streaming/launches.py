@@ -23,10 +23,10 @@ CURRENT_COLUMNS = L.FIELDS + ("doc_id", "fetched_at")
 
 
 def launch_doc_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LAUNCH_DOCS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(LAUNCH_DOCS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return storage.stream_files(reader, spark, folder, file_glob)
 
 
 def _latest(stored: DataFrame, updates: DataFrame) -> DataFrame:

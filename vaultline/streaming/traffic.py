@@ -28,10 +28,10 @@ TRAFFIC_SOURCE = "traffic - data lake"
 
 def traffic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Staged traffic files of a folder as a stream, in file order."""
-    reader = spark.readStream.schema(STG_TRAFFIC).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(STG_TRAFFIC)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return storage.stream_files(reader, spark, folder, file_glob)
 
 
 def _run(writer, available_now: bool = True):
@@ -86,19 +86,20 @@ def start_traffic_mart(stream: DataFrame, mart_path: str, checkpoint: str, avail
 def start_device_hub(stream: DataFrame, hub_path: str, checkpoint: str, available_now: bool = True):
     """Append newly seen probe devices to the device hub, once per hash key.
 
-    Keys are deduplicated in the state store; each micro-batch also drops keys
-    the hub already holds, so a replayed batch adds nothing twice.
+    Each micro-batch is aggregated to its keys, so a busy device costs a task one
+    row, and drops the keys that the hub already holds, so a replayed batch adds
+    nothing twice.
     """
     keyed = (
         stream.where(F.col("timestamp").isNotNull())
         .select(hash_key("device_id").alias("device_id_pk"), F.col("device_id").alias("device_id_key"))
         .where(F.col("device_id_pk").isNotNull())
-        .dropDuplicates(["device_id_pk"])
     )
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(
+        found = batch.groupBy("device_id_pk").agg(F.min("device_id_key").alias("device_id_key"))
+        rows = found.select(
             "device_id_pk",
             "device_id_key",
             F.lit(TRAFFIC_SOURCE).alias("record_source"),

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from vaultline.session import ensure_checkpoint_dir
 from vaultline.sources import storage
 
-# Upper bound on partitions touched by one micro-batch; partition values are
-# collected to the driver to name the partitions to rewrite.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def upsert_partitions(
     updates: DataFrame,
@@ -34,10 +30,7 @@ def upsert_partitions(
     Returns the partition values rewritten.
     """
     spark = updates.sparkSession
-    touched_rows = updates.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(touched_rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("micro-batch touches too many partitions; lower maxFilesPerTrigger")
-    touched = [r[0] for r in touched_rows]
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return []
     ensure_checkpoint_dir(spark)
