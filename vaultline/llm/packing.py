@@ -19,6 +19,8 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ from vaultline.llm.store import read_documents, written
 
 CAPACITY = 2048
 ROUNDS = 16
-# Words whose ids a task remembers; it starts anew when there are more.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a Python process remembers; it starts anew when there are more.
+REMEMBERED_WORDS = 600_000
 # Rows that are numbered together within a length.
 NUMBERED_ROWS = 50_000
 Plan = list[tuple[tuple[int, ...], int]]
@@ -38,6 +40,15 @@ Plan = list[tuple[tuple[int, ...], int]]
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_file: str) -> tuple[object, dict[str, bytes]]:
+    """The tokenizer, and the ids of the words that this Python process has met."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file), {"": b""}
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """The pieces of all texts, as PIECES; ids_crc32 is of the piece's ids as little-endian 32-bit numbers.
 
@@ -46,22 +57,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer, known = _tokenizer(tokenizer_file)
         end = end_id.to_bytes(4, "little")
-        known: dict[str, bytes] = {"": b""}
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column(1).slice(at, 200).to_pylist()]
                 new = list({w for words in texts for w in words}.difference(known))
                 if len(known) + len(new) > REMEMBERED_WORDS:
-                    known = {"": b""}
+                    known.clear()
+                    known[""] = b""
                     new = [w for w in {w for words in texts for w in words} if w]
                 for i in range(0, len(new), 5000):
                     part = new[i : i + 5000]
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+                    known.update((w, pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
                 rows = []
                 for doc_id, words in zip(batch.column(0).slice(at, 200).to_pylist(), texts):
                     ids = b"".join(map(known.__getitem__, words)) + end
