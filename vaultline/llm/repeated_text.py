@@ -11,9 +11,7 @@ it.  Only hashes of runs are shuffled, packed by the n-gram.
 * Runs that share the n-gram but not their whole content are settled string by
   string: their bytes meet, a suffix array puts all suffixes in order, and each
   interval of suffixes with a common prefix of `length` bytes or more is one
-  repeat with all its occurrences, whose smallest doc_id stays.  Intervals whose
-  suffixes all follow the same byte extend to the left, so a removed stretch
-  starts only where the preceding bytes differ.
+  repeat with all its occurrences, whose smallest doc_id stays.
 
 Null and empty texts have no bytes.  Texts are read whole, and equal strings
 never cross documents.  doc_id must identify a row; rows without one are
