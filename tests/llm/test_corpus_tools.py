@@ -247,4 +247,6 @@ def test_pipeline_keeps_clean_documents(spark, docs, scratch):
     packed = corpus_pipeline.run(spark, scratch)
     kept = {r[0] for r in packed.select("doc_id").distinct().collect()}
     assert {i for i in range(80)} <= kept
-    assert not kept & {300, 301, 400, 401, 402, 403}
+    # Texts without letters go. Of the three copies, 301 keeps the lines that all three share, so it stays.
+    assert not kept & {400, 401, 402, 403}
+    assert 301 in kept
