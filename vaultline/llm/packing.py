@@ -20,7 +20,6 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,10 @@ from vaultline.llm.store import read_documents, written
 CAPACITY = 2048
 ROUNDS = 16
 # Words whose ids a Python process remembers; it starts anew when there are more.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000
+# Words are encoded this many at a time, with this mark between them.
+JOINED_WORDS = 50
+MARK = "~"
 # Rows that are numbered together within a length.
 NUMBERED_ROWS = 50_000
 Plan = list[tuple[tuple[int, ...], int]]
@@ -49,6 +51,27 @@ def _tokenizer(tokenizer_file: str) -> tuple[object, dict[str, bytes]]:
     return Tokenizer.from_file(tokenizer_file), {"": b""}
 
 
+def _word_ids(tokenizer: object, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids as little-endian 32-bit numbers.
+
+    Encoding many words as one text costs less than one by one.  A group whose
+    ids don't hold exactly the marks put between its words is encoded singly.
+    """
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    groups = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+    single = []
+    for group, encoded in zip(groups, tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)):
+        ids = np.array(encoded.ids, "<u4")
+        marks = np.flatnonzero(ids == mark[0]).tolist()
+        if len(mark) == 1 and len(marks) == len(group) - 1:
+            joined = ids.tobytes()
+            yield from ((w, joined[4 * i + 4 : 4 * j]) for w, i, j in zip(group, [-1, *marks], [*marks, len(ids)]))
+        else:
+            single += group
+    for word, encoded in zip(single, tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+        yield word, np.array(encoded.ids, "<u4").tobytes()
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """The pieces of all texts, as PIECES; ids_crc32 is of the piece's ids as little-endian 32-bit numbers.
 
@@ -68,8 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                     known[""] = b""
                     new = [w for w in {w for words in texts for w in words} if w]
                 for i in range(0, len(new), 5000):
-                    part = new[i : i + 5000]
-                    known.update((w, pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+                    known.update(_word_ids(tokenizer, new[i : i + 5000]))
                 rows = []
                 for doc_id, words in zip(batch.column(0).slice(at, 200).to_pylist(), texts):
                     ids = b"".join(map(known.__getitem__, words)) + end
