@@ -127,13 +127,20 @@ def new_link_rows(batch: DataFrame, stored: DataFrame, link: LinkSpec, match_on:
     return batch.join(stored_keys, link.pk, "left_anti").select(*batch.columns)
 
 
+def marked_link_facts(batch: DataFrame, link: LinkSpec) -> DataFrame:
+    """Every row of the yearly batches, with `lost`: whether its key came in an earlier year already.
+
+    The insert-only link never stores the lost rows.
+    """
+    keyed = batch.where(F.col(link.pk).isNotNull())
+    first = keyed.groupBy(link.pk).agg(F.min("year").alias("first_year"))
+    marked = keyed.join(first, link.pk).withColumn("lost", F.col("year") > F.col("first_year")).drop("first_year")
+    return marked.unionByName(batch.where(F.col(link.pk).isNull()).withColumn("lost", F.lit(False)))
+
+
 def lost_link_facts(batch: DataFrame, link: LinkSpec) -> DataFrame:
     """(facts, lost): distinct yearly facts, and those dropped for coming after their key's first year."""
-    first = batch.where(F.col(link.pk).isNotNull()).groupBy(link.pk).agg(F.min("year").alias("first_year"))
-    return batch.join(first, link.pk, "left").agg(
-        F.count(F.lit(1)).alias("facts"),
-        F.count_if(F.col("first_year").isNotNull() & (F.col("year") > F.col("first_year"))).alias("lost"),
-    )
+    return marked_link_facts(batch, link).agg(F.count(F.lit(1)).alias("facts"), F.count_if("lost").alias("lost"))
 
 
 # ----------------------------------------------------------------- satellites
@@ -193,7 +200,8 @@ MAX_ONE_PASS_YEARS = 62
 def satellite_history_rows(history: DataFrame, sat: SatSpec, years: list[int]) -> DataFrame:
     """Every row that loading `years` in increasing order into an empty satellite stores, in one job.
 
-    Requires hashdiff_is_functional(history, sat).  Each (parent, hashdiff)
+    Hashdiffs are compared within their parent, which equals the default change
+    test only if hashdiff_is_functional(history, sat).  Each (parent, hashdiff)
     gets a bitmask of the years it appears in.  A parent's history is then a
     scan over the years on its distinct masks (at most 2^len(years) of them,
     so a hot parent stays small): in year y a mask is stored when present in

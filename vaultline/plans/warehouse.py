@@ -49,7 +49,9 @@ def staged_inputs(spark: SparkSession, source_dir: str, feeds: Iterable[str] = F
 # ------------------------------------------------------------------------ ODS
 
 
-def load_ods_year(spark: SparkSession, staged: dict[str, DataFrame], root: str, year: int) -> dict[str, int]:
+def load_ods_year(
+    spark: SparkSession, staged: dict[str, DataFrame], root: str, year: int, load_date: dt.datetime | None = None
+) -> dict[str, int]:
     """Replace year `year` in the staging, ODS and quarantine tables of the given feeds.
 
     The year's rows are typed and hashed once into stage_<feed>; the ODS year
@@ -60,7 +62,7 @@ def load_ods_year(spark: SparkSession, staged: dict[str, DataFrame], root: str,
         spec = WAREHOUSE[feed]
         if spec.valid is not None:
             storage.overwrite_year(rejected_rows(staged[feed], spec, year), _path(root, f"ods_reject_{feed}"), year)
-        staged_rows = stage(typed_rows(staged[feed], spec, year), STAGES[feed])
+        staged_rows = stage(typed_rows(staged[feed], spec, year), STAGES[feed], load_date)
         storage.overwrite_year(staged_rows, _path(root, f"stage_{feed}"), year)
         ods_cols = [name for name, _ in spec.columns] + ["year"]
         ods_rows = read_stage(spark, root, feed).where(F.col("year") == year).select(*ods_cols)
@@ -366,9 +368,13 @@ def load_vault_year(
     model: VaultModel = FULL_MODEL,
     tables: Collection[str] | None = None,
     retry_load_date: dt.datetime | None = None,
+    load_date: dt.datetime | None = None,
 ) -> dict[str, int]:
     """Append what year `year` adds to the vault: hubs, then links, then satellites.
 
+    `load_date` is the one that the stages were stamped with, where that is not
+    1 January of the following year; hub rows get it too.
+
     The stage of each feed is exposed as the view ods_v_<feed>_<year> for the
     run and dropped afterwards.  With `retry_load_date`, stored rows carrying
     that load_date are ignored when deciding what the year adds, and a row is
@@ -379,14 +385,15 @@ def load_vault_year(
     views = register_year_views(stages, year)
     try:
         year_stages = {f: spark.table(f"ods_v_{f}_{year}") for f in stages}
+        stamp = load_date or retry_load_date
+        ld = F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz") if stamp is not None else None
         if retry_load_date is not None:
-            ld = F.lit(retry_load_date.isoformat(sep=" ")).cast("timestamp_ntz")
             keep = F.col("load_date").isNull() | (F.col("load_date") != ld)
             extra = {"stored_filter": keep, "dedupe_stored": True}
         else:
             extra = {}
         counts: dict[str, int] = {}
-        counts.update(dict(run_concurrently([_hub_task(spark, root, year_stages, h, **extra) for h in model.hubs if h.table in wanted])))
+        counts.update(dict(run_concurrently([_hub_task(spark, root, year_stages, h, load_date=ld, **extra) for h in model.hubs if h.table in wanted])))
         counts.update(
             dict(
                 run_concurrently(
@@ -442,19 +449,47 @@ def load_warehouse_year(
     year: int,
     model: VaultModel = FULL_MODEL,
     tables: Collection[str] | None = None,
+    load_date: dt.datetime | None = None,
 ) -> dict[str, int]:
     """One yearly warehouse run: replace year `year` in the ODS, stage it, append to the vault.
 
-    Returns rows in each ODS table's year and rows appended to each vault table.
+    Appended rows carry `load_date`, by default 1 January of the following year;
+    it must be later than every load_date stored before.  Returns rows in each ODS table's year and rows appended to each vault table.
     """
-    counts = load_ods_year(spark, staged, root, year)
+    counts = load_ods_year(spark, staged, root, year, load_date)
     stages = {f: read_stage(spark, root, f) for f in staged}
-    counts.update(load_vault_year(spark, root, stages, year, model, tables))
+    counts.update(load_vault_year(spark, root, stages, year, model, tables, load_date=load_date))
     return counts
 
 
+def build_corrected_vault(spark: SparkSession, source_dir: str, root: str, model: VaultModel = FULL_MODEL) -> dict[str, int]:
+    """Load every year into an empty vault without the losses of the yearly load.
+
+    No row has a NULL key, links keep the facts of every year, and a satellite
+    row is left out only if its own parent's newest rows hold its hashdiff.
+    Returns rows per table.
+    """
+    stages, filled = load_staging_tables(spark, staged_inputs(spark, source_dir, model.feeds), root)
+    ensure_checkpoint_dir(spark)
+
+    def hub_rows(hub: HubSpec) -> DataFrame:
+        return V.first_seen_hub_rows(V.hub_candidates(stages, hub), hub).where(F.col(hub.pk).isNotNull())
+
+    def link_rows(link: LinkSpec) -> DataFrame:
+        return V.link_batch(stages[link.feed], link).where(F.col(link.pk).isNotNull()).drop("year")
+
+    def sat_rows(sat: SatSpec) -> DataFrame:
+        history = V.sat_history_batch(stages[sat.feed], sat).where(F.col(sat.parent).isNotNull()).checkpoint()
+        return V.satellite_history_rows(history, sat, filled[sat.feed]) if filled[sat.feed] else history.drop("year")
+
+    loads = [(hub_rows, h) for h in model.hubs] + [(link_rows, lk) for lk in model.links] + [(sat_rows, s) for s in model.sats]
+    return dict(
+        run_concurrently([lambda f=f, t=t: (t.table, storage.append_rows(f(t), _path(root, t.table))) for f, t in loads])
+    )
+
+
 def retry_warehouse_year(
-    spark: SparkSession, root: str, year: int, model: VaultModel = FULL_MODEL
+    spark: SparkSession, root: str, year: int, model: VaultModel = FULL_MODEL, load_date: dt.datetime | None = None
 ) -> dict[str, int]:
     """Repeat the vault step of a yearly run that stopped part-way, reusing its load_date.
 
@@ -462,8 +497,7 @@ def retry_warehouse_year(
     vault at a time: the retry must not run beside another load of the same root.
     """
     stages = {f: read_stage(spark, root, f) for f in model.feeds}
-    load_date = dt.datetime(year + 1, 1, 1)
-    return load_vault_year(spark, root, stages, year, model, retry_load_date=load_date)
+    return load_vault_year(spark, root, stages, year, model, retry_load_date=load_date or dt.datetime(year + 1, 1, 1))
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -667,13 +701,39 @@ def warehouse_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return vault_sizes(spark, root)
 
 
+def warehouse_backfill_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every year loaded without NULL keys, lost link facts or suppressed satellite rows; rows of all 17 tables."""
+    return _counts_frame(spark, build_corrected_vault(spark, source_dir, new_workspace(spark, "corrected-vault")))
+
+
+def _load_years_before(spark: SparkSession, staged: dict[str, DataFrame], root: str, year: int) -> None:
+    """The ODS of all years, and a vault that holds every year before `year`."""
+    stages, _ = load_staging_tables(spark, staged, root)
+    backfill_vault(spark, root, {f: s.where(F.col("year") < year) for f, s in stages.items()})
+
+
+def warehouse_load_year_range(spark: SparkSession, source_dir: str, first: int = 2016, last: int = 2018) -> DataFrame:
+    """Catch up after an outage: the yearly runs of `first` to `last`, one a day after the last year's end.
+
+    Returns the rows of each run and table as warehouse_load_year does, and the
+    load_date of appended rows.
+    """
+    root = new_workspace(spark, "warehouse-years")
+    staged = staged_inputs(spark, source_dir)
+    _load_years_before(spark, staged, root, first)
+    out = []
+    for year in range(first, last + 1):
+        load_date = dt.datetime(last + 1, 1, 1) + dt.timedelta(days=year - first)
+        for table, rows in sorted(load_warehouse_year(spark, staged, root, year, load_date=load_date).items()):
+            out.append((year, table, rows, load_date if rows and table.startswith("dds_") else None))
+    return spark.createDataFrame(out, "year int, table_name string, rows bigint, load_date timestamp_ntz")
+
+
 def warehouse_load_year(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
     """The yearly run of `year` on a vault holding every earlier year; ODS rows and rows appended."""
     root = new_workspace(spark, "warehouse-year")
     staged = staged_inputs(spark, source_dir)
-    stages, _ = load_staging_tables(spark, staged, root)
-    earlier = {f: s.where(F.col("year") < year) for f, s in stages.items()}
-    backfill_vault(spark, root, earlier)
+    _load_years_before(spark, staged, root, year)
     return _counts_frame(spark, load_warehouse_year(spark, staged, root, year))
 
 
@@ -681,8 +741,7 @@ def warehouse_retry_year(spark: SparkSession, source_dir: str, year: int = 2016)
     """Repeat a yearly run that stopped after the hubs and two links; vault sizes after the retry."""
     root = new_workspace(spark, "warehouse-retry")
     staged = staged_inputs(spark, source_dir)
-    stages, _ = load_staging_tables(spark, staged, root)
-    backfill_vault(spark, root, {f: s.where(F.col("year") < year) for f, s in stages.items()})
+    _load_years_before(spark, staged, root, year)
     stopped_after = [h.table for h in FULL_MODEL.hubs] + [lk.table for lk in FULL_MODEL.links[:2]]
     load_warehouse_year(spark, staged, root, year, tables=stopped_after)
     retry_warehouse_year(spark, root, year)
