@@ -35,7 +35,7 @@ MARK = "▁"
 _MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _UNKNOWN_PENALTY = 10.0
 # Words and pairs of pieces that a task remembers; it starts anew when there are more.
-REMEMBERED = 300_000
+REMEMBERED = 1_200_000
 
 
 class PieceModel:
