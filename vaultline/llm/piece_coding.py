@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -64,7 +65,8 @@ class PieceModel:
             ends.setdefault(piece[-2:], set()).add(len(piece))
         self.sizes = {end: sorted(ends[end] | {1}, reverse=True) for end in ends}
         self.unknown = min(p.score for p in model.pieces if p.type == kinds.NORMAL) - _UNKNOWN_PENALTY
-        self.plain = [bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE else p.piece.encode() if p.type == kinds.NORMAL else b"" for p in model.pieces]
+        plain = [bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE else p.piece.encode() if p.type == kinds.NORMAL else b"" for p in model.pieces]
+        self.plain = pa.array(plain, pa.large_binary())
         self.neighbours: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -142,8 +144,17 @@ class PieceModel:
         known.update(self.encode_words(list(new)))
         return [b"".join(map(known.__getitem__, of_text)) for of_text in words]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.plain.__getitem__, ids)).decode(errors="replace").replace(MARK, " ")[1:]
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list; a null list gives an empty one."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        # Taking all pieces at once lays their bytes out side by side.
+        taken = self.plain.take(ids.flatten())
+        if not len(taken):
+            return [""] * len(ids)
+        _, offsets, data = taken.buffers()
+        at = np.frombuffer(offsets, np.int64)[ends].tolist()
+        joined = data.to_pybytes()
+        return [joined[a:b].decode(errors="replace").replace(MARK, " ")[1:] for a, b in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -174,7 +185,7 @@ def decode_pieces(coded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [model.decode(ids) if ids else "" for ids in part.column("piece_ids").to_pylist()]
+                texts = model.decode(part.column("piece_ids"))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     plain = coded.drop("decoded")
