@@ -115,6 +115,20 @@ def test_identifiers(text, plain, hidden):
     assert [[(k, text[a:b]) for k, a, b in spans] for spans in found] == [plain, hidden]
 
 
+# Invented identifiers of which the plain patterns find only a part.
+@pytest.mark.parametrize(
+    ("text", "whole"),
+    [
+        ("to jоhn@example.com now", "to [EMAIL] now"),
+        ("to first [dot] last@example.com now", "to [EMAIL] now"),
+        ("to jo@example.co [dot] uk now", "to [EMAIL] now"),
+        ("host 10.0.0.1２ up", "host [IP] up"),
+    ],
+)
+def test_partly_disguised_identifiers_are_masked_whole(text, whole):
+    assert personal_data.masked(text) == whole
+
+
 def test_masking_keeps_rows_and_columns(spark):
     df = spark.createDataFrame([(1, "to x@y.example.com", "x"), (1, "to x@y.example.com", "x"), (2, None, None)], "doc_id long, text string, spans string")
     assert sorted(map(tuple, personal_data.redact_personal_data(df).collect()), key=str) == [(1, "to [EMAIL]", "x"), (1, "to [EMAIL]", "x"), (2, None, None)]

@@ -170,7 +170,11 @@ class Rewritten:
 
 
 def identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
-    """The plain spans of a text, and those that only its rewritten form shows."""
+    """The plain spans of a text, and those that only its rewritten form shows whole.
+
+    Where a disguise hides a part of an identifier, the plain pattern may find the
+    rest of it; both spans are reported, and they overlap.
+    """
     if not text:
         return [], []
     plain = plain_identifiers(text)
@@ -182,7 +186,7 @@ def identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
         hidden = plain_identifiers(seen)
     else:
         return plain, []
-    return plain, [(k, a, b) for k, a, b in hidden if not any(a < d and c < b for _, c, d in plain)]
+    return plain, [(k, a, b) for k, a, b in hidden if not any(k == kind and c <= a and b <= d for kind, c, d in plain)]
 
 
 def _written_out(spans: list[Span]) -> str:
@@ -190,7 +194,7 @@ def _written_out(spans: list[Span]) -> str:
 
 
 def masked(text: str | None) -> str | None:
-    """The text with each identifier replaced by its kind in brackets."""
+    """The text with each identifier replaced by its kind in brackets, overlapping ones together."""
     plain, hidden = identifiers(text)
     parts, done = [], 0
     for kind, start, end in sorted(plain + hidden, key=lambda s: (s[1], -s[2])):
