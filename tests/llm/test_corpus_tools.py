@@ -107,6 +107,10 @@ def test_mixed_bits_make_a_distribution():
         ("jо@ехample.com", [("email", "о@ехample.com")][:0], [("email", "jо@ехample.com")]),
         ("plus one five five five zero one zero nine nine nine nine.", [], [("phone", "plus one five five five zero one zero nine nine nine nine")]),
         ("one nine two dot one six eight dot one dot five", [], [("ip", "one nine two dot one six eight dot one dot five")]),
+        ("call plus 49 170 1234567 now", [], [("phone", "plus 49 170 1234567")]),
+        ("card 4 one 1 one 1 one 1 one 1 one 1 one 1 one 1 one", [], [("card", "4 one 1 one 1 one 1 one 1 one 1 one 1 one 1 one")]),
+        ("jo at example dot\ncom", [], [("email", "jo at example dot\ncom")]),
+        ("jo at example\tdot\tcom", [], [("email", "jo at example\tdot\tcom")]),
         ("we met at noon; the dot was red, one or two of them", [], []),
     ],
 )

@@ -115,17 +115,13 @@ _REWRITE = re.compile(
     re.IGNORECASE,
 )
 _NEXT_DOT = re.compile(_DOT, re.IGNORECASE)
-# Only texts with one of these hold a disguise that _REWRITE turns into an identifier.
+# Every text that _REWRITE changes has one of these.  A single digit word counts only beside a dot, so it needs no test.
 _SIGNS = re.compile(rf"[­​-‏⁠﻿]|[\[({{<]\s*(?:[aA][tT]|(?i:arroba)|@|\.|(?i:{_DOT_WORD}))\s*[\])}}>]")
-_THREE_DIGITS = re.compile(rf"{_DIGIT}(?:[\s,-]{{1,3}}{_DIGIT}){{2}}")
-_BARE_DOTS = tuple(f"{word} " for word in ("dot", "punkt", "punto", "point"))
+_SPELLED = re.compile(rf"\b(?:{_DIGIT}[\s,-]{{1,3}}(?:{_DIGIT}|[0-9])|plus\s+(?:[0-9]|{_DIGIT}\b)|{_DOT_WORD}\s)", re.IGNORECASE)
 
 
 def _disguised(text: str) -> bool:
-    if _SIGNS.search(text):
-        return True
-    text = text.lower()
-    return any(word in text for word in _BARE_DOTS) or bool(_THREE_DIGITS.search(text))
+    return bool(_SIGNS.search(text) or _SPELLED.search(text))
 
 
 _WORD = re.compile(rf"{_DIGIT}|[0-9]", re.IGNORECASE)
