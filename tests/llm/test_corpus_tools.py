@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -206,6 +207,20 @@ def test_pieces_match_the_library_and_decode(docs, rows):
     assert [np.frombuffer(x, np.int32).tolist() for x in model.encode(odd, {})] == [library.encode(t) for t in odd]
 
 
+def test_memory_for_a_long_word_grows_with_its_length():
+    from sentencepiece import SentencePieceProcessor
+
+    file = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    text = "".join(random.Random(2).choices("abcdefgh\n中文", k=15_000))
+    model = piece_coding.PieceModel(file)
+    tracemalloc.start()
+    coded = model.encode([text], {})[0]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(coded, np.int32).tolist() == SentencePieceProcessor(model_file=file).encode(text)
+    assert most < 50 << 20
+
+
 def test_exact_duplicates(docs, empty):
     for old in ("doc_id < 150", "true", "false"):
         got = sorted(map(tuple, exact_dedup.duplicate_groups(docs, old).collect()))

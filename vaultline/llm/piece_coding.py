@@ -4,7 +4,8 @@ Spaces become marks, and a text is cut into marked words: marks and what follows
 them.  The distinct words of many texts are sorted, which lays them out as a
 depth-first walk through their trie.  The forward pass of the Viterbi search
 keeps one state for each prefix, so a word starts from the states of the prefix
-that it shares with the word before it.
+that it shares with the word before it.  A state holds only its last piece; the
+pieces of a word are read back from its end, so memory grows with its length.
 
 In a unigram model the state is the best sum of piece scores.  In a BPE model a
 step is allowed only between two pieces that merging would leave side by side;
@@ -88,7 +89,7 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each distinct marked word, as 32-bit numbers."""
         out, before = {}, ""
-        # For each prefix of the current word: the best score, the last piece and all ids.
+        # For each prefix of the current word: the best score, the last piece and its ids.
         states: list[tuple[float, str, bytes]] = [(0.0, "", b"")]
         step = self._merged_step if self.merges else self._scored_step
         for word in sorted(words):
@@ -100,7 +101,15 @@ class PieceModel:
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 states.append(step(word, end, states))
-            out[word], before = states[-1][2], word
+            _, last, ids = states[-1]
+            if len(last) < len(word):
+                codes, end = [], len(word)
+                while end:
+                    _, last, ids = states[end]
+                    codes.append(ids)
+                    end -= len(last)
+                ids = b"".join(reversed(codes))
+            out[word], before = ids, word
         return out
 
     def _merged_step(self, word: str, end: int, states: list[tuple[float, str, bytes]]) -> tuple[float, str, bytes]:
@@ -110,25 +119,24 @@ class PieceModel:
                 piece = word[end - size : end]
                 code = self.coded.get(piece)
                 if code is not None:
-                    _, last, ids = states[end - size]
+                    last = states[end - size][1]
                     ok = self.neighbours.get((last, piece))
                     if ok or ok is None and self._side_by_side(last, piece):
-                        return 0.0, piece, ids + code
-        return 0.0, word[end - 1], states[end - 1][2] + self._single(word[end - 1])
+                        return 0.0, piece, code
+        return 0.0, word[end - 1], self._single(word[end - 1])
 
     def _scored_step(self, word: str, end: int, states: list[tuple[float, str, bytes]]) -> tuple[float, str, bytes]:
-        score, _, ids = states[end - 1]
+        score = states[end - 1][0]
         code = self.coded.get(word[end - 1])
-        best = (score + (self.unknown if code is None else self.scores[self.ids[word[end - 1]]]), word[end - 1], ids + (code or self._single(word[end - 1])))
+        best = (score + (self.unknown if code is None else self.scores[self.ids[word[end - 1]]]), word[end - 1], code or self._single(word[end - 1]))
         for size in self.sizes.get(word[max(0, end - 2) : end], ()):
             if 1 < size <= end:
                 piece = word[end - size : end]
                 code = self.coded.get(piece)
                 if code is not None:
-                    score, _, ids = states[end - size]
-                    score += self.scores[self.ids[piece]]
+                    score = states[end - size][0] + self.scores[self.ids[piece]]
                     if score > best[0]:
-                        best = (score, piece, ids + code)
+                        best = (score, piece, code)
         return best
 
     def _single(self, char: str) -> bytes:
