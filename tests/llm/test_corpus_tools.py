@@ -84,6 +84,24 @@ def test_language_model_counts_and_beats_word_shares(docs, rows, empty):
     assert mixing_lm.score_texts(empty.selectExpr("doc_id", "text", "true AS learn")).count() == 0
 
 
+def test_language_model_scores_repeated_rows_and_rows_without_an_id_alike(spark):
+    # Made-up texts; the same ids arrive in two files with other texts beside them.
+    schema = "doc_id long, text string, learn boolean"
+    again = [(1, "stone over light", True), (None, "river under stone", True)]
+    first = spark.createDataFrame([*again, (2, "house and river", True)], schema).coalesce(1)
+    second = spark.createDataFrame([(3, "a walk under the light of a house", True), *again], schema).coalesce(1)
+    got = mixing_lm.score_texts(first.union(second)).collect()
+    counts = Counter("stone over light river under stone".split() * 2 + "house and river a walk under the light of a house".split() + [""] * 6)
+    total = sum(counts.values())
+    for doc_id, text, _ in again:
+        own = [r for r in got if r["doc_id"] == doc_id]
+        words = [*text.split(), ""]
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
+        assert [(r["n_tokens"], r["n_known"]) for r in own] == [(len(words), len(words))] * 2
+        assert [r["base_score"] for r in own] == pytest.approx([base] * 2)
+        assert own[0]["score"] == pytest.approx(own[1]["score"])
+
+
 def test_mixed_bits_make_a_distribution():
     rng = np.random.default_rng(3)
     mixer = mixing_lm.Mixer(rng.integers(1, 50, 256).astype(float), rng.integers(0, 9, (mixing_lm.LAGS, 512 * 256)).astype(np.float32))
