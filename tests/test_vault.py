@@ -244,6 +244,18 @@ def test_one_pass_matches_loop_when_parents_interleave(spark, scratch):
     assert one_pass == want
 
 
+def test_one_pass_loads_any_number_of_years(spark):
+    sat = FULL_MODEL.sats[0]
+    rows = [
+        (user, f"hd_{user}_{year // step % 3}", str(year // step % 3), dt.date(year, 1, 1), dt.datetime(year + 1, 1, 1), "payment - data lake", year)
+        for year in range(1900, 2000)
+        for user, step in (("u1", 1), ("u2", 7))
+    ]
+    got = rows_of_spark(V.satellite_history_rows(V.sat_history_batch(_sat_stage(spark, rows), sat), sat, list(range(1900, 2000))))
+    want = brute_force_satellite([dict(zip(sat.columns + ("year",), r)) for r in rows], sat)
+    assert got == sorted((tuple(_norm(r[c]) for c in sat.columns) for r in want), key=repr)
+
+
 def _table_rows(spark, root, model):
     return {t: rows_of_spark(W.read_vault(spark, root, t, model)) for t in model.tables}
 

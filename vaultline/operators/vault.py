@@ -194,61 +194,47 @@ def hashdiff_is_functional(history: DataFrame, sat: SatSpec) -> bool:
     return shared.limit(1).count() == 0
 
 
-MAX_ONE_PASS_YEARS = 62
-
-
 def satellite_history_rows(history: DataFrame, sat: SatSpec, years: list[int]) -> DataFrame:
     """Every row that loading `years` in increasing order into an empty satellite stores, in one job.
 
     Hashdiffs are compared within their parent, which equals the default change
     test only if hashdiff_is_functional(history, sat).  Each (parent, hashdiff)
-    gets a bitmask of the years it appears in.  A parent's history is then a
-    scan over the years on its distinct masks (at most 2^len(years) of them,
-    so a hot parent stays small): in year y a mask is stored when present in
-    y and not among the parent's latest stored hashdiffs, the masks stored in
-    the parent's last year with a stored row.  Rows with a NULL hashdiff are
-    always stored and make their year the parent's latest; rows with a NULL
+    gets the sorted array of the years it appears in.  A parent's history is then
+    a scan over its own years on its distinct arrays (hashdiffs of the same years
+    share one, so a hot parent stays small): in year y an array is stored when it
+    holds y and is not among the parent's latest stored hashdiffs, the arrays
+    stored in the parent's last year with a stored row.  Rows with a NULL hashdiff
+    are always stored and make their year the parent's latest; rows with a NULL
     parent are always stored.
     """
-    if len(years) > MAX_ONE_PASS_YEARS:
-        raise ValueError("too many years for a one-pass satellite load")
     p, h = sat.parent, sat.hashdiff
-    year_index = (F.array_position(F.array(*[F.lit(y) for y in years]), F.col("year")) - 1).cast("int")
-    indexed = history.withColumn("yi", year_index)
-    bit = F.expr("shiftleft(1L, yi)")
-    keyed = indexed.where(F.col(p).isNotNull() & F.col(h).isNotNull())
-    masks = keyed.select(p, h, bit.alias("bit")).groupBy(p, h).agg(F.bit_or("bit").alias("mask"))
-    null_years = (
-        indexed.where(F.col(p).isNotNull() & F.col(h).isNull())
-        .select(p, bit.alias("bit"))
-        .groupBy(p)
-        .agg(F.bit_or("bit").alias("nullmask"))
-    )
+    history = history.where(F.col("year").isin(years))
+    in_years = F.sort_array(F.collect_set("year"))
+    keyed = history.where(F.col(p).isNotNull() & F.col(h).isNotNull())
+    spans = keyed.groupBy(p, h).agg(in_years.alias("present"))
+    null_years = history.where(F.col(p).isNotNull() & F.col(h).isNull()).groupBy(p).agg(in_years.alias("null_years"))
     per_parent = (
-        masks.select(p, "mask").distinct().groupBy(p).agg(F.collect_list("mask").alias("masks"))
+        spans.select(p, "present").distinct().groupBy(p).agg(F.collect_list("present").alias("spans"))
         .join(null_years, p, "left")
+        .withColumn("null_years", F.coalesce("null_years", F.expr("slice(spans[0], 1, 0)")))
     )
-    fresh = "shiftright(m, y) & 1L = 1L AND NOT (acc.last >= 0 AND shiftright(a, acc.last) & 1L = 1L)"
+    # The last year in `a` is the last one that stored the array's hashdiffs.
+    fresh = "array_contains(m, y) AND NOT coalesce(try_element_at(a, -1) = acc.last, false)"
     scan = F.expr(
         f"""aggregate(
-              sequence(0, {len(years) - 1}),
-              named_struct('last', -1, 'adds', transform(masks, m -> 0L)),
+              array_sort(array_union(flatten(spans), null_years)),
+              named_struct('last', cast(null AS int), 'adds', transform(spans, m -> slice(m, 1, 0))),
               (acc, y) -> CASE
-                WHEN exists(zip_with(masks, acc.adds, (m, a) -> {fresh}), x -> x)
-                     OR shiftright(coalesce(nullmask, 0L), y) & 1L = 1L
+                WHEN exists(zip_with(spans, acc.adds, (m, a) -> {fresh}), x -> x) OR array_contains(null_years, y)
                 THEN named_struct('last', y, 'adds',
-                       zip_with(masks, acc.adds, (m, a) -> CASE WHEN {fresh} THEN a | shiftleft(1L, y) ELSE a END))
+                       zip_with(spans, acc.adds, (m, a) -> CASE WHEN {fresh} THEN array_append(a, y) ELSE a END))
                 ELSE acc END,
               acc -> acc.adds)"""
     )
-    decided = per_parent.select(p, F.explode(F.arrays_zip(F.col("masks"), scan.alias("adds"))).alias("z")).select(
-        p, F.col("z.masks").alias("mask"), F.col("z.adds").alias("stored_years")
-    )
-    stored_years = masks.join(decided, [p, "mask"]).select(p, h, "stored_years")
-    kept = (
-        keyed.join(stored_years, [p, h])
-        .where(F.expr("shiftright(stored_years, yi) & 1L = 1L"))
-        .select(*sat.columns)
+    decided = per_parent.select(p, F.explode(F.arrays_zip(F.col("spans"), scan.alias("adds"))).alias("z")).select(
+        p, F.col("z.spans").alias("present"), F.col("z.adds").alias("stored_years")
     )
+    stored_years = spans.join(decided, [p, "present"]).select(p, h, F.explode("stored_years").alias("year"))
+    kept = keyed.join(stored_years, [p, h, "year"], "left_semi").select(*sat.columns)
     always = history.where(F.col(p).isNull() | F.col(h).isNull()).select(*sat.columns)
     return kept.unionByName(always)

@@ -278,7 +278,7 @@ def _one_pass_sat_task(spark, root, stages, sat: SatSpec, years_by_feed: dict[st
     def task() -> tuple[str, int | None]:
         years = sorted(years_by_feed.get(sat.feed, []))
         path = _path(root, sat.table)
-        if not years or len(years) > V.MAX_ONE_PASS_YEARS or storage.path_exists(spark, path):
+        if not years or storage.path_exists(spark, path):
             return sat.table, None
         # The distinct history feeds the parent check and several branches of
         # the load; checkpointing it computes the stage hashes once.
