@@ -291,6 +291,19 @@ def test_near_duplicates(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_one_original(spark):
+    """Made-up versions that are each 85 % similar to the original, but only 72 % to each other."""
+    original = [f"word{i}" for i in range(200)]
+    texts = [(0, " ".join(original))]
+    for i in range(1, 501):
+        words = list(original)
+        for k in random.Random(i).sample(range(5, 195, 5), 4):
+            words[k] = f"changed{i}"
+        texts.append((i, " ".join(words)))
+    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=4)
+    assert {r["component_id"] for r in got.collect()} == {0}
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, scratch):
     import corpus_pipeline
 

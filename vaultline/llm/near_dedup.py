@@ -2,16 +2,21 @@
 
 A document is the set of its word shingles.  Documents with equal sets are one
 from the start.  Independent trees then branch the sets by selected minwise
-tokens: sets that share the token stay in one node, and nodes that are still
-large branch again along one or two further tokens that their path selects.
-Small nodes are compared exhaustively, first by the share of equal minwise
-tokens, then by the full sets, where 100 * intersection >= similarity * union
-decides.  A pair at 80 % similarity meets in a tree's first level with a chance
-of 0.8, so it is missed by all TREES with one below 0.00001.
-
-Only links that join parts are returned, not all pairs of a group.  Nodes that
-stay large at the last level are dealt into blocks anew in each tree, so a large
-group of copies is tied together over the trees.
+tokens: sets that share the token stay in one node, and a node that is still
+large branches again along two further tokens that its path selects, for as long
+as that makes less to compare.  All sets of a node are then compared, first by the
+share of equal minwise tokens, then by the full sets, where
+100 * intersection >= similarity * union decides.
+
+A pair at 80 % similarity shares a tree's first token with a chance of 0.8, and
+one of the two tokens at any number of further levels with 0.94, so that it is
+missed by all TREES with about 0.00002.  The first comparison by tokens passes
+over about 0.0005 of such pairs.
+
+Only links that join parts are returned, not all pairs of a group.  In a large
+node of similar sets, blocks dealt anew in each tree are compared first, which
+ties most copies together.  Then each set that is still outside the node's largest
+part is compared with the whole node, block by block.
 
 Documents without words, null ones included, have an empty set and no links.
 With fewer words than a shingle has, the whole text is one shingle.  doc_id must
@@ -24,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm import arrow_text
@@ -32,8 +37,9 @@ from vaultline.llm.components import connected_components
 from vaultline.llm.store import read_documents, written
 
 TREES = 8
-LEVELS = 3
 NODE_SIZE = 64
+# Sets on either side when a large node is compared whole.
+BLOCK = 256
 TOKENS = 48
 # Share of equal minwise tokens below the wanted similarity that still leads to a full comparison.
 MARGIN = 0.2
@@ -82,8 +88,13 @@ def _set_rows(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, _SETS)
 
 
+def _dealt(size: str, into: int, *by: str) -> Column:
+    """The block of a row when size rows are dealt at random into blocks of about `into`."""
+    return F.pmod(F.xxhash64("doc_id", "node", *map(F.lit, by)), F.ceil(F.col(size) / into))
+
+
 def _tree_nodes(sets: DataFrame) -> DataFrame:
-    """node and doc_id: all small nodes of all trees, each with two sets at least."""
+    """node, doc_id and size: all nodes of all trees whose sets are to be compared, each with two at least."""
 
     def shared(rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
@@ -92,20 +103,45 @@ def _tree_nodes(sets: DataFrame) -> DataFrame:
     roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.get("tokens", t)))
     first = shared(sets.select("doc_id", F.explode(roots).alias("node")))
     rows = written(first.join(sets.select("doc_id", "tokens"), "doc_id"), "tree-nodes")
-    leaves = rows.where(F.col("size") <= NODE_SIZE).select("node", "doc_id")
-    for level in range(1, LEVELS):
-        # The path selects one more token, and a second one in a quarter of the nodes.
-        picks = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS - TREES)).cast("int") + TREES for i in range(2)]
-        picks = F.when(F.pmod(F.xxhash64("node"), F.lit(4)) == 0, F.array(*picks)).otherwise(F.array(picks[0]))
-        branches = rows.where(F.col("size") > NODE_SIZE).select("doc_id", "tokens", "node", F.explode(picks).alias("pick"))
+    leaves = rows.where(F.col("size") <= NODE_SIZE).select("node", "doc_id", "size")
+    # The squared sum of random signs estimates how many pairs of a node agree in a token.
+    signs = [F.sum(1 - 2 * F.get("tokens", F.lit(k)).bitwiseAND(1)) for k in range(TREES, TOKENS)]
+    agreeing = sum((x.cast("double") * x for x in signs), F.lit(0.0)) / len(signs)
+    others = TOKENS - TREES
+    pick = F.pmod(F.xxhash64("node"), F.lit(others))
+    second = F.pmod(pick + 1 + F.pmod(F.xxhash64("node", F.lit(1)), F.lit(others - 1)), F.lit(others))
+    picks = F.array(*((x + TREES).cast("int") for x in (pick, second)))
+    while not (large := rows.where(F.col("size") > NODE_SIZE)).isEmpty():
+        # Two branches leave twice the agreeing pairs to compare.
+        less = F.col("size") - 2 * F.col("agreeing") / F.col("size") > NODE_SIZE
+        split = large.groupBy("node", "size").agg(agreeing.alias("agreeing")).select("node", less.alias("split"))
+        large = written(large.join(split, "node"), "large-nodes")
+        leaves = leaves.union(large.where("not split").select("node", "doc_id", "size"))
+        branches = large.where("split").select("doc_id", "tokens", "node", F.explode(picks).alias("pick"))
         rows = shared(branches.select("doc_id", "tokens", F.xxhash64("node", "pick", F.get("tokens", F.col("pick"))).alias("node")))
         rows = written(rows.select("node", "doc_id", "size", "tokens"), "tree-nodes")
-        small = rows.where(F.col("size") <= NODE_SIZE) if level < LEVELS - 1 else rows
-        blocks = F.ceil(F.col("size") / NODE_SIZE)
-        leaves = leaves.union(small.select(F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), blocks)).alias("node"), "doc_id"))
+        leaves = leaves.union(rows.where(F.col("size") <= NODE_SIZE).select("node", "doc_id", "size"))
     return leaves
 
 
+def _unsettled_blocks(nodes: DataFrame, parts: DataFrame) -> DataFrame:
+    """node and doc_id: blocks in which each set outside its large node's largest part meets the whole node."""
+    members = nodes.where(F.col("size") > NODE_SIZE).join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    counts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all"))
+    largest = largest.select("node", F.col("most.component").alias("main"), (F.col("all") - F.col("most.n")).alias("outside")).where("outside > 0")
+    members = members.join(largest, "node").withColumn("column", _dealt("size", BLOCK))
+    members = members.withColumn("row", F.when(F.col("component") != F.col("main"), _dealt("outside", BLOCK, "row")))
+
+    def upto(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / BLOCK) - 1))
+
+    rows = members.where("row is not null").select("node", "doc_id", "row", upto("size").alias("column"))
+    columns = members.select("node", "doc_id", F.col("row").alias("own"), "column", upto("outside").alias("row")).where("own is null or own <> row")
+    return rows.unionByName(columns.drop("own")).select(F.xxhash64("node", "row", "column").alias("node"), "doc_id")
+
+
 def _joined(n: int, links: Iterator[tuple[int, int]]) -> np.ndarray:
     part = np.arange(n)
     for a, b in links:
@@ -182,8 +218,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     distinct = written(distinct, "distinct-sets")
     own = sets.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     nodes = written(_tree_nodes(own), "tree-leaves")
-    groups = written(_alike(nodes, own, similarity / 100 - MARGIN, similarity), "similar-groups")
-    parts = connected_components(_confirmed(groups, docs, words, similarity))
+
+    def links(among: DataFrame) -> DataFrame:
+        groups = written(_alike(among, own, similarity / 100 - MARGIN, similarity), "similar-groups")
+        return written(_confirmed(groups, docs, words, similarity), "similar-links")
+
+    found = links(nodes.select(F.xxhash64("node", _dealt("size", NODE_SIZE)).alias("node"), "doc_id"))
+    parts = connected_components(found)
+    unsettled = written(_unsettled_blocks(nodes, parts), "unsettled-blocks")
+    if not unsettled.isEmpty():
+        parts = connected_components(found.union(links(unsettled)))
     first = F.coalesce("component", "first_id", "doc_id")
     rows = sets.drop("tokens").join(distinct, same, "left").join(parts, F.col("first_id") == F.col("node"), "left")
     return rows.select("doc_id", "n_shingles", first.alias("component_id"))
