@@ -255,8 +255,10 @@ def test_fuse_filter_never_misses(n):
     assert fuse_filter.may_contain(data, others).mean() < 0.02
 
 
-def test_repeated_text(docs, rows, empty):
-    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeated_text.remove_repeated_text(docs).collect()}
+@pytest.mark.parametrize("common_runs", [repeated_text.COMMON_RUNS, 2])
+def test_repeated_text(docs, rows, empty, common_runs):
+    found = repeated_text.remove_repeated_text(docs, common_runs=common_runs)
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found.collect()}
     seen: set[bytes] = set()
     for i, text, _ in sorted(rows, key=lambda r: r[0]):
         data = (text or "").encode()

@@ -12,6 +12,8 @@ it.  Only hashes of runs are shuffled, packed by the n-gram.
   string: their bytes meet, a suffix array puts all suffixes in order, and each
   interval of suffixes with a common prefix of `length` bytes or more is one
   repeat with all its occurrences, whose smallest doc_id stays.
+* Where very many such runs share the n-gram, as around a widespread passage, their
+  strings are grouped by a 128-bit hash instead, so that no task holds them all.
 
 Null and empty texts have no bytes.  Texts are read whole, and equal strings
 never cross documents.  doc_id must identify a row; rows without one are
@@ -34,6 +36,8 @@ from vaultline.llm.store import read_documents, text_bytes, written
 N_GRAM = 20
 # Text bytes whose runs one task compares.
 PART_BYTES = 8 << 20
+# An n-gram with more runs to compare string by string is common.
+COMMON_RUNS = 10_000
 _PLACE = np.uint64((1 << 24) - 1)
 _RUN = np.dtype([("gram", "<u4"), ("content", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("strings", "u1")])
 _LEFTOVER = np.dtype([("gram", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("strings", "u1")])
@@ -114,7 +118,7 @@ def _stretches(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return out
 
 
-def _settle(length: int):
+def _settle(length: int, common_runs: int):
     def settle(group: pa.Table) -> pa.Table:
         """Stretches to remove, and the runs that must be compared string by string."""
         rows = np.concatenate([_unpack(x.as_buffer(), _RUN) for x in group["runs"]])
@@ -128,13 +132,16 @@ def _settle(length: int):
         grams = np.flatnonzero(new_gram)
         which = np.cumsum(new_gram) - 1
         least, most = (f.reduceat(holder, grams)[which] for f in (np.minimum, np.maximum))
-        left = rows[~later & (least != most)]
+        open_runs = ~later & (least != most)
+        common = np.add.reduceat(open_runs.astype(np.int64), grams)[which][open_runs] > common_runs
+        left = rows[open_runs]
         leftover = np.empty(len(left), _LEFTOVER)
         for c in _LEFTOVER.names:
             leftover[c] = left[c]
         return pa.concat_tables([
             _by_document(_stretches(gone["doc_id"], gone["start"], gone["start"] + gone["strings"] + length - 1), "gone"),
-            _by_document(leftover, "left"),
+            _by_document(leftover[~common], "left"),
+            _by_document(leftover[common], "common"),
         ])
 
     return settle
@@ -212,15 +219,46 @@ def _leftover_strings(texts: DataFrame, left: DataFrame, length: int, parts: int
     return texts.join(by_doc, "doc_id").select("packed", "rows").mapInArrow(cut, "part long, rows binary, bytes binary")
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
+def _common_repeats(texts: DataFrame, common: DataFrame, length: int) -> DataFrame:
+    """doc_id and rows: the strings of the runs in common that a smaller doc_id holds too."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, packed, of_doc in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "packed", "rows"))):
+                text = zlib.decompress(packed)
+                runs = np.concatenate([np.frombuffer(own, _LEFTOVER) for own in of_doc])
+                starts = [k for a, n in zip(runs["start"].tolist(), runs["strings"].tolist()) for k in range(a, a + n)]
+                for i in range(0, len(starts), 10_000):
+                    part = starts[i : i + 10_000]
+                    yield pa.record_batch([pa.array([doc_id] * len(part), pa.int64()), pa.array(part, pa.int32()), pa.array([text[k : k + length] for k in part], pa.binary())], ["doc_id", "start", "string"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = batch.column("start").to_numpy()
+            rows = _stretches(batch.column("doc_id").to_numpy(), start, start + length)
+            yield pa.record_batch([batch.column("doc_id"), pa.array([x.tobytes() for x in rows], pa.binary())], ["doc_id", "rows"])
+
+    by_doc = common.groupBy("doc_id").agg(F.collect_list("rows").alias("rows"))
+    strings = texts.join(by_doc, "doc_id").select("doc_id", "packed", "rows").mapInArrow(cut, "doc_id long, start int, string binary")
+    strings = written(strings.select("doc_id", "start", F.unhex(F.md5("string")).alias("hash")), "common-strings")
+    holders = strings.groupBy("hash").agg(F.min("doc_id").alias("holder"))
+    later = strings.join(holders, "hash").where("doc_id > holder").select("doc_id", "start")
+    return later.mapInArrow(pack, "doc_id long, rows binary")
+
+
+def remove_repeated_text(docs: DataFrame, length: int = 50, common_runs: int = COMMON_RUNS) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept, the remaining bytes, for each row of docs (doc_id, text)."""
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     parts = text_bytes(docs) // PART_BYTES + 1
     settled = "kind string, doc_id long, rows binary"
-    first = written(_runs(docs, length, parts).groupBy("part").applyInArrow(_settle(length), settled), "text-runs", "kind")
-    strings = _leftover_strings(_compressed(docs), first.where("kind = 'left'").select("doc_id", "rows"), length, parts)
+    first = written(_runs(docs, length, parts).groupBy("part").applyInArrow(_settle(length, common_runs), settled), "text-runs", "kind")
+    texts = _compressed(docs)
+    strings = _leftover_strings(texts, first.where("kind = 'left'").select("doc_id", "rows"), length, parts)
     second = strings.groupBy("part").applyInArrow(_compare_strings(length), settled)
     gone = first.where("kind = 'gone'").select("doc_id", "rows").union(second.select("doc_id", "rows"))
+    common = first.where("kind = 'common'").select("doc_id", "rows")
+    if not common.isEmpty():
+        gone = gone.union(_common_repeats(texts, common, length))
     gone = gone.groupBy("doc_id").agg(F.collect_list("rows").alias("rows"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +281,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
                     out.append((doc_id, len(text), int(removed.sum()), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.binary()))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return _compressed(docs).join(gone, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(gone, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
