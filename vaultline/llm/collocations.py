@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def _parts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _counted(data: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    """first, second, third and n: each word with the two after it in its piece, NULL beyond the piece's end."""
+    """phrase and n: each word with the two after it, as far as its piece goes, joined by spaces."""
     plain = _PLAIN[data]
     starts, ends, _ = arrow_text.words(plain, offsets)
     cuts = np.zeros(len(data) + 1, np.int64)
@@ -59,18 +60,23 @@ def _counted(data: np.ndarray, offsets: np.ndarray) -> pa.Table:
     places = np.zeros(len(starts) + 1, np.int32)
     np.cumsum(ends - starts, out=places[1:])
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(plain[plain != 32])).dictionary_encode()
-    codes = words.indices.to_numpy()
+    by_name = pc.sort_indices(words.dictionary)
+    ranks = np.empty(len(by_name), np.int32)
+    ranks[by_name.to_numpy()] = np.arange(len(by_name), dtype=np.int32)
+    codes = ranks[words.indices.to_numpy()]
     columns = [codes]
     for step in (1, 2):
         after = np.full(len(codes), -1, np.int32)
         same = piece[step:] == piece[:-step]
         after[:-step][same] = codes[step:][same]
         columns.append(after)
-    counts = pa.table(columns, ["first", "second", "third"]).group_by(["first", "second", "third"], use_threads=False).aggregate([([], "count_all")])
-    # Rows with common beginnings side by side take less space in the shuffle.
-    counts = counts.sort_by([("first", "ascending"), ("second", "ascending")]).combine_chunks()
-    taken = [words.dictionary.take(pa.array(c := counts[k].to_numpy(), mask=c < 0)) for k in ("first", "second", "third")]
-    return pa.table([*taken, counts["count_all"]], ["first", "second", "third", "n"])
+    names = ["first", "second", "third"]
+    counts = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    # Phrases in alphabetical order share their beginnings and so take less space in the shuffle.
+    counts = counts.sort_by([(k, "ascending") for k in names]).combine_chunks()
+    dictionary = words.dictionary.take(by_name)
+    taken = [dictionary.take(pa.array(c := counts[k].to_numpy(), mask=c < 0)) for k in names]
+    return pa.table([pc.binary_join_element_wise(*taken, " ", null_handling="skip"), counts["count_all"]], ["phrase", "n"])
 
 
 def _triples(docs: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def _triples(docs: DataFrame) -> DataFrame:
                     yield from rows.add_column(0, "lang", names).to_batches(max_chunksize=100_000)
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(count, "lang string, first string, second string, third string, n long")
+    return rows.mapInArrow(count, "lang string, phrase string, n long")
 
 
 def phrase_graph(docs: DataFrame, least: int) -> DataFrame:
@@ -97,10 +103,13 @@ def phrase_graph(docs: DataFrame, least: int) -> DataFrame:
     frequent triple has its exact count in the sum of its rows.
     """
     # Dealt by node, so that one shuffle serves edges and nodes; equal triples were added up before it.
-    edges = _triples(docs).repartition(*_NODE).groupBy(*_NODE, "third").agg(F.sum("n").alias("n"))
-    flow = edges.withColumn("flow", F.sum("n").over(Window.partitionBy(*_NODE)))
-    known = [F.when(F.col("flow") >= least, F.col("second")).alias("second"), F.when(F.col("n") >= least, F.col("third")).alias("third")]
-    return written(flow.select("lang", "first", *known, "n").groupBy(*_NODE, "third").agg(F.sum("n").alias("n")), "phrase-graph")
+    node = F.substring_index("phrase", " ", 2)
+    edges = _triples(docs).repartition("lang", node).withColumn("node", node).groupBy("lang", "node", "phrase").agg(F.sum("n").alias("n"))
+    flow = edges.withColumn("flow", F.sum("n").over(Window.partitionBy("lang", "node")))
+    known = F.when(F.col("n") >= least, F.col("phrase")).when(F.col("flow") >= least, F.col("node")).otherwise(F.substring_index("phrase", " ", 1))
+    counts = flow.select("lang", known.alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.split("phrase", " ")
+    return written(counts.select("lang", *(F.get(words, F.lit(i)).alias(k) for i, k in enumerate(("first", "second", "third"))), "n"), "phrase-graph")
 
 
 def with_passages(edges: DataFrame) -> DataFrame:
