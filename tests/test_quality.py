@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultline.operators import quality as Q
+from vaultline.operators.medians import exact_medians
 from vaultline.plans import quality_suite as S
+from vaultline.plans.profiles import table_profiles
 
 
 @pytest.fixture
@@ -93,16 +95,59 @@ def test_distinct_set_passes_only_on_exact_set(spark):
     assert [got[i]["success"] for i in (1, 2, 3)] == [True, False, False]
 
 
-@pytest.mark.parametrize("values", [[1, 2, 3, 10], [5], [4, 4, 4, 1, 9], list(range(1001)) + [7] * 500])
-def test_exact_median_matches_statistics(spark, values):
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v bigint")
-    assert Q.exact_median(df, "v") == pytest.approx(float(statistics.median(values)))
+def test_exact_medians_match_statistics(spark):
+    """Many columns in one go: short, repeated, absent and wide-spread values, amounts and doubles."""
+    columns = {"a": [1, 2, 3, 10], "b": [5], "c": [4, 4, 4, 1, 9], "d": [*range(1001), *[7] * 500], "e": [(i * 7919) % 100_003 for i in range(20_000)], "f": []}
+    size = max(map(len, columns.values()))
+    rows = list(zip(*([*v, *[None] * (size - len(v))] for v in columns.values())))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} bigint" for c in columns))
+    halves = {"half": F.col("c") / F.lit(4.0), "amount": (F.col("d") / 4).cast("decimal(18,2)")}
+    got = exact_medians(df, {c: F.col(c) for c in columns} | halves)
+    want = {c: float(statistics.median(v)) if v else None for c, v in columns.items()}
+    assert got == want | {"half": want["c"] / 4, "amount": want["d"] / 4}
 
 
-def test_exact_median_narrows_large_brackets(spark):
-    values = [(i * 7919) % 100_003 for i in range(20_000)]
-    df = spark.createDataFrame([(v,) for v in values], "v bigint")
-    assert Q.exact_median(df, "v", accuracy=100, max_window=500) == pytest.approx(float(statistics.median(values)))
+TYPES = "l long, i int, d double, n decimal(20,3), s string, day date, at timestamp, t timestamp_ntz, b boolean, x binary, a array<int>, r struct<k int>"
+
+
+def test_every_rule_gives_a_row_whatever_its_column_and_arguments(spark):
+    row = (1, 2, 0.5, Decimal("1.5"), "7", dt.date(2020, 1, 1), dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1), True, bytearray(b"x"), [1], (1,))
+    df = spark.createDataFrame([row, row, (None,) * 12], TYPES)
+    arguments = [(None, None, None), ("1", "3", ["1", None]), ("2019-01-01 00:00:00", "2021-01-01 00:00:00", [None]), ("zwölf", "", ["2020-01-01", "7"]), ("1e400", "-", [])]
+    cases = [(e, c, a) for e in Q.EXPECTATIONS for c in [*df.columns, None, "missing"] for a in arguments]
+    rules = [_rule(i, e, c, *a) for i, (e, c, a) in enumerate(cases)]
+    got = _run(spark, rules, df)
+    assert sorted(got) == list(range(len(cases)))
+    passed = {(e, c) for i, (e, c, a) in enumerate(cases) if got[i]["success"] and c != "missing"}
+    assert {(Q.VALUES_BETWEEN, c) for c in ("day", "at", "t")} <= passed and (Q.VALUES_BETWEEN, "l") not in passed
+    # A missing value in the expected set is no value, and numbers are compared as text.
+    assert {(Q.DISTINCT_SET, "l"), (Q.MEDIAN_BETWEEN, "n"), (Q.MEAN_BETWEEN, "n")} <= passed
+
+
+def test_profile_of_every_column(spark, data_dir):
+    source = os.path.join(data_dir, "odd")
+    got = {(r["table_name"], r["column_name"]): r for r in table_profiles(spark, source).collect()}
+    for name in ("stg_payment", "stg_billing", "stg_issue", "stg_traffic", "mdm_user"):
+        rows = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        kinds = dict(rows.dtypes)
+        columns = dict(zip(rows.columns, zip(*rows.collect())))
+        for i, (c, values) in enumerate(columns.items(), 1):
+            r, some = got.pop((name, c)), [v for v in values if v is not None]
+            assert (r["position"], r["row_count"], r["null_count"], r["distinct_count"]) == (i, len(values), len(values) - len(some), len(set(some)))
+            key = str.encode if kinds[c] == "string" else None
+            assert (r["min_value"], r["max_value"]) == tuple(_plain(f(some, key=key)) for f in (min, max))
+            if c == "sum" or kinds[c] in ("bigint", "int"):
+                numbers = [Decimal(str(v).strip(" ")) for v in some if kinds[c] != "string" or _is_amount(v)]
+                assert r["mean_value"] == pytest.approx(float(sum(numbers) / len(numbers))) and r["median_value"] == float(statistics.median(numbers))
+            else:
+                assert r["mean_value"] is None and r["median_value"] is None
+    assert not got
+
+
+def _plain(v) -> str:
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f").rstrip("0").rstrip(".") if v.microsecond else v.strftime("%Y-%m-%d %H:%M:%S")
+    return str(v).lower() if isinstance(v, bool) else str(v)
 
 
 def test_approximate_checks_stay_within_bounds(spark):

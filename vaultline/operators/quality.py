@@ -2,26 +2,27 @@
 
 A rule names a table, an expectation, a column and its arguments.  All the
 rules of one table are answered by a single aggregate over that table, so a
-suite reads each table once (exact medians add their own passes, below).  The
+suite reads each table once (exact medians share a pass of their own).  The
 rules themselves are configuration: they are read to the driver to build the
 plan.  Distinct values are counted in a pass of their own for each column.
 
 Results per rule: observed value (as a count, a number or text, depending on
 the expectation) and success.  A rule naming an unknown expectation, table or
-column, or lacking a bound that its column can be compared with, fails.
+column, or lacking a bound that its column can be compared with, fails.  So does
+a datetime range for a column that holds no dates or times.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.functions.parsing import amount_decimal
+from vaultline.operators.medians import exact_medians
 
 # Aggregates that one pass over a table computes at most; more rules take more passes.
 RULES_PER_PASS = 100
@@ -109,7 +110,7 @@ def _is_numeric(df: DataFrame, column: str | None) -> bool:
     return column in df.columns and isinstance(df.schema[column].dataType, (T.NumericType, T.StringType))
 
 
-def _numeric_values(df: DataFrame, column: str) -> Column:
+def numeric_values(df: DataFrame, column: str) -> Column:
     """The column as numbers: numeric columns as they are, text read as well-formed amounts."""
     dtype = df.schema[column].dataType
     if isinstance(dtype, T.StringType):
@@ -123,7 +124,7 @@ def _bound(value: str | None, dtype: T.DataType) -> Column:
     return F.lit(value).try_cast(dtype)
 
 
-def _exact_mean(values: Column, dtype: T.DataType) -> Column:
+def exact_mean(values: Column, dtype: T.DataType) -> Column:
     """Mean from an exact decimal sum, divided once in double precision; NULL when no value.
 
     Integral and text amounts are summed as decimals, which neither overflow
@@ -135,76 +136,6 @@ def _exact_mean(values: Column, dtype: T.DataType) -> Column:
     return (total.cast("double") / F.count(values)).cast("double")
 
 
-# --------------------------------------------------------------- exact median
-
-
-def _kth_values(values: DataFrame, ranks: list[int], lo, hi, below: int) -> list:
-    """Values at the given 0-based ranks, all known to lie in [lo, hi] with `below` values under lo."""
-    freq = values.where(F.col("v").between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = freq.withColumn("upto", F.sum("c").over(ordered) + F.lit(below))
-    picks = cum.agg(
-        *[F.min(F.when(F.col("upto") > F.lit(k), F.col("v"))).alias(f"k{i}") for i, k in enumerate(ranks)]
-    ).first()
-    return [picks[f"k{i}"] for i in range(len(ranks))]
-
-
-def exact_median(values: DataFrame, column: str, accuracy: int = 10_000, max_window: int = 2_000_000):
-    """Exact median of a numeric column (NULLs ignored) without holding the column in one task.
-
-    A counting pass checks how many values lie below and inside the current
-    bracket and estimates how many distinct values the bracket holds; while
-    that estimate is above max_window, an approximate quantile pass narrows
-    the bracket around the two middle ranks.  Only the final bracket is
-    ordered, as a frequency table, so a value repeated a billion times costs
-    one row.  Returns None when there are no values.
-    """
-    v = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    head = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = int(head["n"])
-    if n == 0:
-        return None
-    ranks = [(n - 1) // 2, n // 2]
-    lo, hi = head["lo"], head["hi"]
-    valid = (lo, hi, 0)
-    margin = 3.0 / accuracy
-    for _ in range(12):
-        inside_bracket = F.col("v").between(lo, hi)
-        stats = v.agg(
-            F.count_if(F.col("v") < lo).alias("below"),
-            F.count_if(inside_bracket).alias("inside"),
-            F.approx_count_distinct(F.when(inside_bracket, F.col("v")), 0.05).alias("distinct"),
-        ).first()
-        below, inside, distinct = int(stats["below"]), int(stats["inside"]), int(stats["distinct"])
-        if not (below <= ranks[0] and ranks[1] < below + inside):
-            # The sketch missed the middle ranks: go back to the last bracket that
-            # held them and narrow it again with a wider margin.
-            lo, hi, below = valid
-            margin *= 4
-            inside_bracket = F.col("v").between(lo, hi)
-            inside = int(v.agg(F.count_if(inside_bracket).alias("inside")).first()["inside"])
-        else:
-            valid = (lo, hi, below)
-            if distinct <= max_window:
-                break
-        p_lo = max(0.0, (ranks[0] - below) / inside - margin)
-        p_hi = min(1.0, (ranks[1] - below + 1) / inside + margin)
-        window = v.where(inside_bracket)
-        bounds = window.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("b")).first()["b"]
-        if bounds[0] == lo and bounds[1] == hi:
-            break
-        lo, hi = bounds[0], bounds[1]
-    lo, hi, below = valid
-    return _midpoint(_kth_values(v, ranks, lo, hi, below))
-
-
-def _midpoint(pair: list) -> float:
-    a, b = pair
-    if isinstance(a, Decimal) or isinstance(b, Decimal):
-        return float((Decimal(a) + Decimal(b)) / 2)
-    return (float(a) + float(b)) / 2.0
-
-
 # ------------------------------------------------------------------ evaluate
 
 
@@ -237,8 +168,8 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
             return _Pending(rule, [e], lambda r: (None, float(r[tag]), None, lo <= r[tag] <= hi))
         return _Pending(rule, [F.count(F.lit(1)).alias(tag)], lambda r: (r[tag], None, None, lo <= r[tag] <= hi), distinct=True)
     if rule.expectation == DISTINCT_SET:
-        expected = sorted(set(rule.value_set or ()))
-        member = c.isin(expected) if expected else F.lit(False)
+        expected = sorted(set(rule.value_set or ()) - {None})
+        member = c.cast("string").isin(expected) if expected else F.lit(False)
         exprs = [
             F.count(F.lit(1)).alias(tag),
             F.count_if(~member).alias(tag + "_extra"),
@@ -251,6 +182,8 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
             distinct=True,
         )
     if rule.expectation == VALUES_BETWEEN:
+        if not isinstance(dtype, (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+            return None
         lo = F.lit(rule.min_value).try_cast("timestamp_ntz")
         hi = F.lit(rule.max_value).try_cast("timestamp_ntz")
         if isinstance(dtype, T.StringType):
@@ -260,6 +193,8 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
         outside = c.isNotNull() & ~F.coalesce(as_time.between(lo, hi), F.lit(False))
         return _Pending(rule, [F.count_if(outside).alias(tag)], lambda r: (r[tag], None, None, r[tag] == 0))
     if rule.expectation in (MIN_BETWEEN, MAX_BETWEEN):
+        if not isinstance(dtype, T.AtomicType):
+            return None
         agg = F.min(c) if rule.expectation == MIN_BETWEEN else F.max(c)
         lo, hi = lohi(dtype)
         ok = F.coalesce((agg >= lo) & (agg <= hi), F.lit(False))
@@ -272,13 +207,13 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
         return None
     if rule.expectation == MEAN_BETWEEN:
         lo, hi = _number(rule.min_value), _number(rule.max_value)
-        e = _exact_mean(_numeric_values(df, col), df.schema[col].dataType).alias(tag)
+        e = exact_mean(numeric_values(df, col), df.schema[col].dataType).alias(tag)
         return _Pending(
             rule, [e], lambda r: (None, r[tag], None, r[tag] is not None and lo <= r[tag] <= hi)
         )
     if rule.expectation == MEDIAN_BETWEEN and approx:
         lo, hi = _number(rule.min_value), _number(rule.max_value)
-        e = F.percentile_approx(_numeric_values(df, col), 0.5, 10_000).cast("double").alias(tag)
+        e = F.percentile_approx(numeric_values(df, col), 0.5, 10_000).cast("double").alias(tag)
         return _Pending(
             rule, [e], lambda r: (None, r[tag], None, r[tag] is not None and lo <= r[tag] <= hi)
         )
@@ -296,6 +231,8 @@ def evaluate(
     for table, table_rules in by_table.items():
         df = tables.get(table)
         pending: list[_Pending] = []
+        middle = dict.fromkeys(r.column_name for r in table_rules if df is not None and r.expectation == MEDIAN_BETWEEN and not approx)
+        medians = exact_medians(df, {c: numeric_values(df, c) for c in middle if _is_numeric(df, c)}) if middle else {}
         for rule in table_rules:
             out = (rule.rule_id, rule.table_name, rule.column_name, rule.expectation)
             if df is None or rule.expectation not in EXPECTATIONS:
@@ -313,11 +250,7 @@ def evaluate(
                     _Pending(rule, [F.count(F.lit(1)).alias(tag)], lambda r, t=tag, e=expected: (r[t], None, None, r[t] == e))
                 )
             elif rule.expectation == MEDIAN_BETWEEN and not approx:
-                if not _is_numeric(df, rule.column_name):
-                    results.append(out + (None, None, None, False))
-                    continue
-                values = df.select(_numeric_values(df, rule.column_name).alias("v"))
-                median = exact_median(values, "v")
+                median = medians.get(rule.column_name)
                 lo, hi = _number(rule.min_value), _number(rule.max_value)
                 results.append(out + (None, median, None, median is not None and lo <= median <= hi))
             else:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.hashing import hash_key
-from vaultline.functions.timeslice import load_date_of_year
+from vaultline.functions.timeslice import LoadTime, load_date_of_year
 from vaultline.specs import StageSpec
 
 
-def stage(ods: DataFrame, spec: StageSpec, load_date: dt.datetime | None = None) -> DataFrame:
+def stage(ods: DataFrame, spec: StageSpec, load_date: dt.datetime | LoadTime | None = None) -> DataFrame:
     """Stage typed ODS rows (with their `year`) of one feed; columns in spec order, then `year`."""
     exprs = [F.col(c) for c in spec.ods_columns]
     exprs += [F.col(src).cast("string").alias(f"{hub}_key") for hub, src in spec.hubs]
@@ -28,7 +28,7 @@ def stage(ods: DataFrame, spec: StageSpec, load_date: dt.datetime | None = None)
     if load_date is None:
         exprs.append(load_date_of_year("year").alias("load_date"))
     else:
-        exprs.append(F.lit(load_date.isoformat(sep=" ")).cast("timestamp_ntz").alias("load_date"))
+        exprs.append(LoadTime.of(load_date).column().alias("load_date"))
     if spec.effective_from:
         exprs.append(F.col(spec.effective_from).alias("effective_from"))
     exprs.append(F.col("year"))

@@ -16,6 +16,8 @@ with an aggregate and keep matching rows with a semi join on (key, year); the
 adaptive skew-join split handles a key that holds a large share of rows.
 Satellites never hold a parent's history in one task: the newest load per
 parent is an aggregate, and the change test is an anti join on the hashdiff.
+A yearly load compares with the satellite's state, the newest rows of each
+parent, which is kept beside it, and so reads no history.
 """
 
 from __future__ import annotations
@@ -175,6 +177,24 @@ def new_sat_rows(batch: DataFrame, stored: DataFrame, sat: SatSpec, match_parent
     return kept.select(*batch.columns)
 
 
+def satellite_state(stored: DataFrame, sat: SatSpec) -> DataFrame:
+    """(parent, hashdiff, load_date): the distinct newest rows of each non-NULL parent, which later loads compare with."""
+    return latest_rows(stored.select(sat.parent, sat.hashdiff, "load_date"), sat.parent).distinct()
+
+
+def advanced_state(state: DataFrame, added: DataFrame, sat: SatSpec) -> DataFrame:
+    """The state after rows of later loads: parents among them get their new state, the others keep theirs."""
+    newer = satellite_state(added, sat)
+    return state.join(newer.select(sat.parent).distinct(), sat.parent, "left_anti").unionByName(newer)
+
+
+def new_sat_rows_by_state(batch: DataFrame, state: DataFrame, sat: SatSpec) -> DataFrame:
+    """new_sat_rows with the satellite's state in place of its stored rows."""
+    parents = batch.select(sat.parent).where(F.col(sat.parent).isNotNull()).distinct()
+    latest = state.join(parents, sat.parent, "left_semi").where(F.col(sat.hashdiff).isNotNull())
+    return batch.join(latest.select(sat.hashdiff), sat.hashdiff, "left_anti").select(*batch.columns)
+
+
 # ----------------------------------------------- satellite backfill, one pass
 
 

@@ -10,8 +10,9 @@ A yearly run replaces year Y in the five ODS tables, stages that year with
 hash keys and one load_date, and appends to 7 hubs, then 5 links and 5
 satellites.  A backfill gives the tables that yearly runs in increasing order
 give: hubs and links in one pass each (a key's first year is an aggregate),
-satellites one year after another, because each year's change test reads what
-the earlier years stored.  Independent table loads of one step run as
+satellites one year after another where a single pass can't be exact, because each
+year's change test compares with the state that the earlier years left (see
+satellite_state).  Independent table loads of one step run as
 concurrent Spark jobs.
 """
 
@@ -19,14 +20,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Collection, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultline.functions.timeslice import LoadTime
 from vaultline.operators import vault as V
 from vaultline.operators.conform import WAREHOUSE, rejected_rows, typed_rows
 from vaultline.operators.staging import drop_views, register_year_views, stage, stage_columns
+from vaultline.plans.satellite_state import read_state, write_state
 from vaultline.session import ensure_checkpoint_dir, new_workspace
 from vaultline.sources import storage
 from vaultline.sources.jobs import run_concurrently
@@ -50,7 +54,7 @@ def staged_inputs(spark: SparkSession, source_dir: str, feeds: Iterable[str] = F
 
 
 def load_ods_year(
-    spark: SparkSession, staged: dict[str, DataFrame], root: str, year: int, load_date: dt.datetime | None = None
+    spark: SparkSession, staged: dict[str, DataFrame], root: str, year: int, load_date: dt.datetime | LoadTime | None = None
 ) -> dict[str, int]:
     """Replace year `year` in the staging, ODS and quarantine tables of the given feeds.
 
@@ -149,7 +153,7 @@ def read_rejects(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def stages_from_ods(
-    spark: SparkSession, root: str, feeds: Iterable[str], load_date: dt.datetime | None = None
+    spark: SparkSession, root: str, feeds: Iterable[str], load_date: dt.datetime | LoadTime | None = None
 ) -> dict[str, DataFrame]:
     """Hashed stages of the stored ODS tables, all years (slice by `year`)."""
     return {f: stage(read_ods(spark, root, f), STAGES[f], load_date) for f in feeds}
@@ -255,16 +259,20 @@ def _link_task(spark, root, stages, link: LinkSpec, first_year_only: bool, store
     return task
 
 
-def _sat_task(spark, root, staged_year: DataFrame, sat: SatSpec, stored_filter=None, dedupe_stored=False):
+def _sat_task(spark, root, staged_year: DataFrame, sat: SatSpec, load: LoadTime, dedupe_stored=False):
+    """Append one load to a satellite, compared with its state before the load, and store its state after it."""
+
     def task() -> tuple[str, int]:
         batch = V.sat_batch(staged_year, sat)
         stored = _read_vault(spark, root, sat.table, batch)
-        basis = stored.where(stored_filter) if stored_filter is not None else stored
-        rows = V.new_sat_rows(batch, basis, sat)
+        rows = V.new_sat_rows_by_state(batch, read_state(stored, root, sat, before=load), sat)
         if dedupe_stored:
             # EXCEPT compares by position, so align the columns first.
-            rows = rows.select(*stored.columns).subtract(stored)
-        return sat.table, storage.append_rows(rows, _path(root, sat.table))
+            rows = rows.select(*stored.columns).subtract(stored.where(F.col("load_date") == load.column()))
+        appended = storage.append_rows(rows, _path(root, sat.table))
+        if appended or dedupe_stored:
+            write_state(_read_vault(spark, root, sat.table, batch), root, sat, load)
+        return sat.table, appended
 
     return task
 
@@ -286,7 +294,9 @@ def _one_pass_sat_task(spark, root, stages, sat: SatSpec, years_by_feed: dict[st
         history = V.sat_history_batch(stages[sat.feed], sat).checkpoint(eager=True)
         if not V.hashdiff_is_functional(history, sat):
             return sat.table, None
-        return sat.table, storage.append_rows(V.satellite_history_rows(history, sat, years), path)
+        appended = storage.append_rows(V.satellite_history_rows(history, sat, years), path)
+        write_state(_read_vault(spark, root, sat.table, history.drop("year")), root, sat, LoadTime.of_year(years[-1]))
+        return sat.table, appended
 
     return task
 
@@ -318,7 +328,7 @@ def backfill_vault(
         years_by_feed = feed_years(stages)
     years_by_feed = years_by_feed or {}
     all_years = sorted({y for ys in years_by_feed.values() for y in ys})
-    loaded = [F.lit(dt.datetime(y + 1, 1, 1).isoformat(sep=" ")).cast("timestamp_ntz") for y in all_years]
+    loaded = [LoadTime.of_year(y).column() for y in all_years]
     resume = {"stored_filter": F.col("load_date").isNull() | ~F.col("load_date").isin(loaded), "dedupe_stored": True}
 
     def extra(table: str) -> dict:
@@ -344,14 +354,10 @@ def backfill_vault(
         for sat in sats:
             appended[sat.table] = 0
         for year in years:
-            this_load = F.lit(dt.datetime(year + 1, 1, 1).isoformat(sep=" ")).cast("timestamp_ntz")
             # Resuming: the change test of year Y sees only what was stored before
             # Y's load, not rows that a stopped run stored for Y or later years.
-            again = {"stored_filter": F.col("load_date").isNull() | (F.col("load_date") < this_load), "dedupe_stored": True}
             tasks = [
-                _sat_task(
-                    spark, root, stages[s.feed].where(F.col("year") == year), s, **(again if s.table in existing else {})
-                )
+                _sat_task(spark, root, stages[s.feed].where(F.col("year") == year), s, LoadTime.of_year(year), s.table in existing)
                 for s in sats
                 if year in years_by_feed.get(s.feed, [])
             ]
@@ -367,8 +373,8 @@ def load_vault_year(
     year: int,
     model: VaultModel = FULL_MODEL,
     tables: Collection[str] | None = None,
-    retry_load_date: dt.datetime | None = None,
-    load_date: dt.datetime | None = None,
+    retry_load_date: dt.datetime | LoadTime | None = None,
+    load_date: dt.datetime | LoadTime | None = None,
 ) -> dict[str, int]:
     """Append what year `year` adds to the vault: hubs, then links, then satellites.
 
@@ -386,7 +392,8 @@ def load_vault_year(
     try:
         year_stages = {f: spark.table(f"ods_v_{f}_{year}") for f in stages}
         stamp = load_date or retry_load_date
-        ld = F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz") if stamp is not None else None
+        load = LoadTime.of(stamp) if stamp is not None else LoadTime.of_year(year)
+        ld = load.column() if stamp is not None else None
         if retry_load_date is not None:
             keep = F.col("load_date").isNull() | (F.col("load_date") != ld)
             extra = {"stored_filter": keep, "dedupe_stored": True}
@@ -404,7 +411,7 @@ def load_vault_year(
         counts.update(
             dict(
                 run_concurrently(
-                    [_sat_task(spark, root, year_stages[s.feed], s, **extra) for s in model.sats if s.table in wanted]
+                    [_sat_task(spark, root, year_stages[s.feed], s, load, bool(extra)) for s in model.sats if s.table in wanted]
                 )
             )
         )
@@ -449,7 +456,7 @@ def load_warehouse_year(
     year: int,
     model: VaultModel = FULL_MODEL,
     tables: Collection[str] | None = None,
-    load_date: dt.datetime | None = None,
+    load_date: dt.datetime | LoadTime | None = None,
 ) -> dict[str, int]:
     """One yearly warehouse run: replace year `year` in the ODS, stage it, append to the vault.
 
@@ -489,7 +496,7 @@ def build_corrected_vault(spark: SparkSession, source_dir: str, root: str, model
 
 
 def retry_warehouse_year(
-    spark: SparkSession, root: str, year: int, model: VaultModel = FULL_MODEL, load_date: dt.datetime | None = None
+    spark: SparkSession, root: str, year: int, model: VaultModel = FULL_MODEL, load_date: dt.datetime | LoadTime | None = None
 ) -> dict[str, int]:
     """Repeat the vault step of a yearly run that stopped part-way, reusing its load_date.
 
@@ -497,7 +504,7 @@ def retry_warehouse_year(
     vault at a time: the retry must not run beside another load of the same root.
     """
     stages = {f: read_stage(spark, root, f) for f in model.feeds}
-    return load_vault_year(spark, root, stages, year, model, retry_load_date=load_date or dt.datetime(year + 1, 1, 1))
+    return load_vault_year(spark, root, stages, year, model, retry_load_date=load_date or LoadTime.of_year(year))
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -694,6 +701,19 @@ def mdm_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     return _sat_query(spark, source_dir, "mdm")
 
 
+def satellite_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After loading every year, the newest rows of each parent in the five satellites, as the next load reads them."""
+    root = new_workspace(spark, "satellite-states")
+    build_warehouse(spark, source_dir, root, tables=[s.table for s in FULL_MODEL.sats])
+    parts = [
+        read_state(read_vault(spark, root, s.table), root, s).select(
+            F.lit(s.table).alias("table_name"), F.col(s.parent).alias("parent_pk"), F.col(s.hashdiff).alias("hashdiff"), "load_date"
+        )
+        for s in FULL_MODEL.sats
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def warehouse_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every year in increasing order into an empty vault; final rows of all 17 tables."""
     root = new_workspace(spark, "warehouse")
@@ -753,8 +773,9 @@ def satellite_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_workspace(spark, "sat-rerun")
     stages, _ = build_warehouse(spark, source_dir, root)
     year = max(_ods_years(spark, root, FEEDS))
-    rerun = stages_from_ods(spark, root, FEEDS, load_date=dt.datetime(year + 1, 1, 1, 0, 0, 1))
-    counts = load_vault_year(spark, root, rerun, year, tables=[s.table for s in FULL_MODEL.sats])
+    again = LoadTime(year + 1, "01-01 00:00:01.000000")
+    rerun = stages_from_ods(spark, root, FEEDS, load_date=again)
+    counts = load_vault_year(spark, root, rerun, year, tables=[s.table for s in FULL_MODEL.sats], load_date=again)
     return spark.createDataFrame(sorted(counts.items()), "table_name string, rows_added bigint")
 
 
