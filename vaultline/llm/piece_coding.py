@@ -36,8 +36,9 @@ from vaultline.llm.store import read_documents
 MARK = "▁"
 _MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _UNKNOWN_PENALTY = 10.0
-# Words and pairs of pieces that a task remembers; it starts anew when there are more.
-REMEMBERED = 1_200_000
+# Words and pairs of pieces that a Python worker remembers, at about 200 bytes each; it
+# starts anew when there are more.  Longer words are rare and are not remembered.
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 32
 
 
 class PieceModel:
@@ -144,13 +145,20 @@ class PieceModel:
         return np.array([self.bytes[b] for b in char.encode()], np.int32).tobytes() if code is None else code
 
     def encode(self, texts: list[str | None], known: dict[str, bytes]) -> list[bytes]:
+        """The ids of each text; known holds words coded before and takes in new ones."""
         words = [_MARKED.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = {w for of_text in words for w in of_text}.difference(known)
-        if len(known) + len(new) > REMEMBERED:
+        distinct = {w for of_text in words for w in of_text}
+        if len(known) > REMEMBERED:
+            # Words of this batch stay, so frequent ones are seldom coded anew.
+            kept = {w: known[w] for w in distinct if w in known}
             known.clear()
-            new = {w for of_text in words for w in of_text}
-        known.update(self.encode_words(list(new)))
-        return [b"".join(map(known.__getitem__, of_text)) for of_text in words]
+            known.update(kept)
+        known.update(self.encode_words(list(distinct.difference(known))))
+        out = [b"".join(map(known.__getitem__, of_text)) for of_text in words]
+        for w in distinct:
+            if len(w) > REMEMBERED_LENGTH:
+                del known[w]
+        return out
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list; a null list gives an empty one."""
