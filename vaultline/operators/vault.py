@@ -13,7 +13,7 @@ whatever the parent of the matching stored row.
 Scale notes.  Hubs are a single grouped aggregate with partial aggregation, so a
 hot key costs one partial row per partition.  Links find each key's first year
 with an aggregate and keep matching rows with a semi join on (key, year); the
-adaptive skew-join split handles a key that holds a large share of rows.
+rows of frequent keys are dealt over many tasks for it.
 Satellites never hold a parent's history in one task: the newest load per
 parent is an aggregate, and the change test is an anti join on the hashdiff.
 A yearly load compares with the satellite's state, the newest rows of each
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.timeslice import load_date_of_year
+from vaultline.operators.hot_keys import spread_join
 from vaultline.specs import HubSpec, LinkSpec, SatSpec
 
 
@@ -111,7 +112,7 @@ def link_batch(staged: DataFrame, link: LinkSpec) -> DataFrame:
 def first_year_link_rows(batch: DataFrame, link: LinkSpec) -> DataFrame:
     """Rows of each non-NULL key's first year, plus every NULL-key row; `year` kept."""
     first = batch.where(F.col(link.pk).isNotNull()).groupBy(link.pk).agg(F.min("year").alias("year"))
-    keyed = batch.join(first, [link.pk, "year"], "left_semi")
+    keyed = spread_join(batch.where(F.col(link.pk).isNotNull()), first, [link.pk, "year"], "left_semi")
     return keyed.unionByName(batch.where(F.col(link.pk).isNull()))
 
 

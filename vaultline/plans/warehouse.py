@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from vaultline.functions.timeslice import LoadTime
 from vaultline.operators import vault as V
+from vaultline.operators.comparison import differing_rows
 from vaultline.operators.conform import WAREHOUSE, rejected_rows, typed_rows
 from vaultline.operators.staging import drop_views, register_year_views, stage, stage_columns
 from vaultline.plans.satellite_state import read_state, write_state
@@ -160,15 +161,16 @@ def stages_from_ods(
 
 
 def load_staging_tables(
-    spark: SparkSession, staged: dict[str, DataFrame], root: str
+    spark: SparkSession, staged: dict[str, DataFrame], root: str, clear: Iterable[int] = ()
 ) -> tuple[dict[str, DataFrame], dict[str, list[int]]]:
     """Type, hash and store every year of the feeds once; derive the ODS tables from it.
 
     Each feed's stage is written as stage_<feed>, partitioned by year, and its
     ODS is the projection of those rows; rejected rows go to quarantine.  The
     vault loaders then read the stored stage, column-pruned, instead of typing
-    and hashing the input again for every table.  Returns the stored stages and
-    the years each feed filled.
+    and hashing the input again for every table.  Years in `clear` are emptied
+    where a feed has no rows for them.  Returns the stored stages and the years
+    each feed filled.
     """
 
     def one(feed: str) -> tuple[str, list[int]]:
@@ -182,7 +184,7 @@ def load_staging_tables(
         return feed, years
 
     filled = dict(run_concurrently([lambda f=f: one(f) for f in staged]))
-    years = sorted({y for ys in filled.values() for y in ys})
+    years = sorted({y for ys in filled.values() for y in ys} | set(clear))
     for feed, got in filled.items():
         for table in (f"ods_{feed}", f"stage_{feed}"):
             path = _path(root, table)
@@ -436,6 +438,17 @@ def read_vault(spark: SparkSession, root: str, table: str, model: VaultModel = F
     return storage.read_table(spark, _path(root, table), table_schema(spark, table, model))
 
 
+def vault_differences(spark: SparkSession, root_a: str, root_b: str, model: VaultModel = FULL_MODEL) -> DataFrame:
+    """(table_name, pk, load_date, only_a, only_b): row copies that only one of two vaults holds."""
+    keys = {h.table: h.pk for h in model.hubs} | {s.table: s.columns[0] for s in (*model.links, *model.sats)}
+
+    def compare(table: str, pk: str) -> DataFrame:
+        rows = differing_rows(*(read_vault(spark, root, table, model) for root in (root_a, root_b)), pk)
+        return rows.select(F.lit(table).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, run_concurrently([lambda t=t, k=k: compare(t, k) for t, k in keys.items()]))
+
+
 # --------------------------------------------------------------- whole jobs
 
 
@@ -726,6 +739,14 @@ def warehouse_backfill_corrected(spark: SparkSession, source_dir: str) -> DataFr
     return _counts_frame(spark, build_corrected_vault(spark, source_dir, new_workspace(spark, "corrected-vault")))
 
 
+def vault_row_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the vault of the yearly loads and the corrected one differ, by table, key and load."""
+    plain, corrected = (new_workspace(spark, name) for name in ("plain-vault", "corrected-vault"))
+    build_warehouse(spark, source_dir, plain)
+    build_corrected_vault(spark, source_dir, corrected)
+    return vault_differences(spark, plain, corrected)
+
+
 def _load_years_before(spark: SparkSession, staged: dict[str, DataFrame], root: str, year: int) -> None:
     """The ODS of all years, and a vault that holds every year before `year`."""
     stages, _ = load_staging_tables(spark, staged, root)
