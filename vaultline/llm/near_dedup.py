@@ -3,15 +3,18 @@
 A document is the set of its word shingles.  Documents with equal sets are one
 from the start.  Independent trees then branch the sets by selected minwise
 tokens: sets that share the token stay in one node, and a node that is still
-large branches again along two further tokens that its path selects, for as long
-as that makes less to compare.  All sets of a node are then compared, first by the
+large branches again along further tokens that its path selects, for as long as
+that makes less to compare.  A path selects 1.25 tokens on average, so a pair at 80 %
+similarity keeps one common branch on average at any depth, while less similar sets
+thin out.  All sets of a node are then compared, first by the
 share of equal minwise tokens, then by the full sets, where
 100 * intersection >= similarity * union decides.
 
-A pair at 80 % similarity shares a tree's first token with a chance of 0.8, and
-one of the two tokens at any number of further levels with 0.94, so that it is
-missed by all TREES with about 0.00002.  The first comparison by tokens passes
-over about 0.0005 of such pairs.
+A pair at 80 % similarity shares a tree's first token with a chance of 0.8, and is
+then missed by all TREES with a chance below 0.00000001.  In large nodes it lives on
+through three further levels with 0.64 and through five with 0.52, which leaves 0.0002 and
+0.0015 of such pairs; larger groups hold their members by many pairs.  The first
+comparison by tokens passes over about 0.0005 of them.
 
 Only links that join parts are returned, not all pairs of a group.  In a large
 node of similar sets, blocks dealt anew in each tree are compared first, which
@@ -36,7 +39,9 @@ from vaultline.llm import arrow_text
 from vaultline.llm.components import connected_components
 from vaultline.llm.store import read_documents, written
 
-TREES = 8
+TREES = 12
+# Tokens that a path selects at each further level, on average: one by the wanted similarity.
+BRANCHES = 1.25
 NODE_SIZE = 64
 # Sets on either side when a large node is compared whole.
 BLOCK = 256
@@ -111,9 +116,11 @@ def _tree_nodes(sets: DataFrame) -> DataFrame:
     pick = F.pmod(F.xxhash64("node"), F.lit(others))
     second = F.pmod(pick + 1 + F.pmod(F.xxhash64("node", F.lit(1)), F.lit(others - 1)), F.lit(others))
     picks = F.array(*((x + TREES).cast("int") for x in (pick, second)))
+    more = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(100)) < 100 * (BRANCHES - 1)
+    picks = F.slice(picks, 1, F.when(more, 2).otherwise(1))
     while not (large := rows.where(F.col("size") > NODE_SIZE)).isEmpty():
-        # Two branches leave twice the agreeing pairs to compare.
-        less = F.col("size") - 2 * F.col("agreeing") / F.col("size") > NODE_SIZE
+        # The agreeing pairs are left to compare, once in each branch.
+        less = F.col("size") - BRANCHES * F.col("agreeing") / F.col("size") > NODE_SIZE
         split = large.groupBy("node", "size").agg(agreeing.alias("agreeing")).select("node", less.alias("split"))
         large = written(large.join(split, "node"), "large-nodes")
         leaves = leaves.union(large.where("not split").select("node", "doc_id", "size"))
