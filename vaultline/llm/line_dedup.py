@@ -43,28 +43,31 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     # The lines of a document lie in one partition, so the partial distinct comes before the shuffle.
     in_docs = keyed.groupBy("a", "b", "doc_id").agg(F.lit(1).alias("one"))
     shared = in_docs.groupBy("a", "b").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper")).where(F.col("docs") >= min_docs)
+    # Names that no column of docs has, whatever docs brings along.
+    apart = "_" * (1 + max(map(len, docs.columns)))
+    all_lines, positions, of_doc = (name + apart for name in ("lines", "positions", "doc_id"))
     dropped = (
         keyed.join(shared, ["a", "b"])
         .where(F.col("doc_id") < F.col("keeper"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("pos")).alias("dropped_positions"))
-        .withColumnRenamed("doc_id", "dropped_doc_id")
+        .agg(F.sort_array(F.collect_set("pos")).alias(positions))
+        .withColumnRenamed("doc_id", of_doc)
     )
-    lines, gone = _lines(F.col("text")), F.col("dropped_positions")
+    lines, gone = _lines(F.col("text")), F.col(positions)
 
     def between(k: Column) -> Column:
         """The lines after the (k-1)-th dropped position and before the k-th."""
         before = F.when(k > 0, F.get(gone, k - 1)).otherwise(-1)
-        return F.slice(F.col("all_lines"), before + 2, F.coalesce(F.get(gone, k), F.size("all_lines")) - before - 1)
+        return F.slice(F.col(all_lines), before + 2, F.coalesce(F.get(gone, k), F.size(all_lines)) - before - 1)
 
     kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), between)), "\n")
     return (
         docs.drop("n_lines", "n_dropped")
-        .join(dropped, F.col("doc_id") == F.col("dropped_doc_id"), "left")
-        .withColumn("all_lines", lines)
+        .join(dropped, F.col("doc_id") == F.col(of_doc), "left")
+        .withColumn(all_lines, lines)
         .select(
             *[F.when(gone.isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
-            F.size("all_lines").cast("long").alias("n_lines"),
+            F.size(all_lines).cast("long").alias("n_lines"),
             F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped"),
         )
     )

@@ -21,6 +21,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,11 +106,12 @@ _DIGIT_WORDS = {
 }
 _DIGIT = rf"(?:{'|'.join(sorted(_DIGIT_WORDS, key=len, reverse=True))})"
 _DOT_WORD = "(?:dot|punkt|punto|point)"
-_DOT = rf"(?:\s*[\[({{<]\s*(?:{_DOT_WORD}|\.)\s*[\])}}>]\s*|(?<=\w)\s+{_DOT_WORD}\s+(?=\w))"
+# Before a bracket a match starts at the first of several spaces only, so long runs are read once.
+_DOT = rf"(?:(?<!\s)\s*[\[({{<]\s*(?:{_DOT_WORD}|\.)\s*[\])}}>]\s*|(?<=\w)\s+{_DOT_WORD}\s+(?=\w))"
 _REWRITE = re.compile(
     rf"(?P<none>[­​-‏⁠﻿]+)"
     rf"|(?P<digits>\b{_DIGIT}(?:[\s,-]{{1,3}}(?:{_DIGIT}|[0-9]))*\b)"
-    rf"|(?P<at>\s*[\[({{<]\s*(?:at|arroba|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+{_DOT}\w))"
+    rf"|(?P<at>(?<!\s)\s*[\[({{<]\s*(?:at|arroba|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+{_DOT}\w))"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|{_DIGIT}\b))"
     rf"|(?P<dot>{_DOT})",
     re.IGNORECASE,
@@ -182,7 +184,15 @@ def identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
         hidden = plain_identifiers(seen)
     else:
         return plain, []
-    return plain, [(k, a, b) for k, a, b in hidden if not any(k == kind and c <= a and b <= d for kind, c, d in plain)]
+    known = {kind: ([a for k, a, _ in plain if k == kind], [b for k, _, b in plain if k == kind]) for kind in KINDS}
+
+    def within_plain(kind: str, start: int, end: int) -> bool:
+        # Plain spans of a kind come in order and don't overlap.
+        starts, ends = known[kind]
+        i = bisect_right(starts, start) - 1
+        return i >= 0 and end <= ends[i]
+
+    return plain, [span for span in hidden if not within_plain(*span)]
 
 
 def _written_out(spans: list[Span]) -> str:
@@ -220,17 +230,19 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
     as kind:start:end, and n_hidden counts the disguised ones.
     """
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [x.split()[0] for x in FOUND.split(", ")]
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for text in batch.column(1).to_pylist():
                 plain, hidden = identifiers(text)
                 counts = [sum(k == kind for k, _, _ in plain) for kind in KINDS]
-                rows.append((doc_id, *counts, hashlib.sha256(_written_out(plain).encode()).hexdigest(), _written_out(plain + hidden), len(hidden)))
-            yield pd.DataFrame(rows, columns=names)
+                rows.append((*counts, hashlib.sha256(_written_out(plain).encode()).hexdigest(), _written_out(plain + hidden), len(hidden)))
+            kinds = [*[pa.int64()] * 4, pa.string(), pa.string(), pa.int64()]
+            found = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found], names)
 
-    return docs.select("doc_id", "text").mapInPandas(find, FOUND)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(find, FOUND)
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
