@@ -27,16 +27,17 @@ def _hashed(key: Sequence[str]) -> Column:
     return F.xxhash64(*key)
 
 
-def spread_join(many: DataFrame, few: DataFrame, key: Sequence[str], how: str, pieces: int | None = None, share: float = SHARE) -> DataFrame:
+def spread_join(many: DataFrame, few: DataFrame, key: Sequence[str], how: str, pieces: int | None = None, keys_from: DataFrame | None = None) -> DataFrame:
     """many.join(few, key, how) with the rows of hot keys of `many` dealt over `pieces` tasks.
 
     few holds each key a few times at most; its rows for hot keys are copied to every
     piece.  how is inner, left, left_semi or left_anti.  pieces is by default the
-    number of shuffle partitions.
+    number of shuffle partitions.  The frequent keys are looked for in `keys_from`
+    where that is cheaper to read than `many` and has them too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"rows of {how} joins can't be dealt over several tasks")
-    hot = hot_keys(many, key, share)
+    hot = hot_keys(many if keys_from is None else keys_from, key)
     if not hot:
         return many.join(few, list(key), how)
     pieces = pieces or int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))

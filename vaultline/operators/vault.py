@@ -109,10 +109,14 @@ def link_batch(staged: DataFrame, link: LinkSpec) -> DataFrame:
     return staged.select(*link.columns, "year").distinct()
 
 
-def first_year_link_rows(batch: DataFrame, link: LinkSpec) -> DataFrame:
-    """Rows of each non-NULL key's first year, plus every NULL-key row; `year` kept."""
+def first_year_link_rows(batch: DataFrame, link: LinkSpec, staged: DataFrame | None = None) -> DataFrame:
+    """Rows of each non-NULL key's first year, plus every NULL-key row; `year` kept.
+
+    staged, where given, is what the batch was made from, and tells the frequent keys
+    without another pass over the distinct rows.
+    """
     first = batch.where(F.col(link.pk).isNotNull()).groupBy(link.pk).agg(F.min("year").alias("year"))
-    keyed = spread_join(batch.where(F.col(link.pk).isNotNull()), first, [link.pk, "year"], "left_semi")
+    keyed = spread_join(batch.where(F.col(link.pk).isNotNull()), first, [link.pk, "year"], "left_semi", keys_from=staged)
     return keyed.unionByName(batch.where(F.col(link.pk).isNull()))
 
 

@@ -248,7 +248,7 @@ def _link_task(spark, root, stages, link: LinkSpec, first_year_only: bool, store
     def task() -> tuple[str, int]:
         batch = V.link_batch(stages[link.feed], link)
         if first_year_only:
-            batch = V.first_year_link_rows(batch, link)
+            batch = V.first_year_link_rows(batch, link, stages[link.feed])
         batch = batch.drop("year")
         stored = _read_vault(spark, root, link.table, batch)
         basis = stored.where(stored_filter) if stored_filter is not None else stored
