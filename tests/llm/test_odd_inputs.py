@@ -6,6 +6,7 @@ import time
 
 from vaultline.llm.line_dedup import drop_shared_lines
 from vaultline.llm.personal_data import identifiers, personal_data_spans
+from vaultline.llm.repeated_text import remove_repeated_text
 
 
 def test_ids_beside_a_missing_one_stay_exact(spark):
@@ -30,3 +31,11 @@ def test_lines_keep_columns_of_any_name(spark):
     got = {r["doc_id"]: r for r in drop_shared_lines(docs).collect()}
     assert [got[i]["text"] for i in range(4)] == ["own 0", "own 1", "own 2", f"{shared}\nown 3"]
     assert all(r[n] == n for r in got.values() for n in names)
+
+
+def test_repeated_text_keeps_rows_without_an_id_whole(spark):
+    passage = "the same long passage stands in several of these made-up documents " * 2
+    docs = spark.createDataFrame([(1, passage), (2, "x" + passage), (None, passage), (None, None)], "doc_id long, text string")
+    found = sorted(((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in remove_repeated_text(docs).collect()), key=str)
+    size = len(passage)
+    assert found == [(1, size, 0), (2, size + 1, size), (None, 0, 0), (None, size, 0)]

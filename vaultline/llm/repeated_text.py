@@ -15,9 +15,11 @@ it.  Only hashes of runs are shuffled, packed by the n-gram.
 * Where very many such runs share the n-gram, as around a widespread passage, their
   strings are grouped by a 128-bit hash instead, so that no task holds them all.
 
+Texts are shuffled only where a document has strings to compare or to lose.
+
 Null and empty texts have no bytes.  Texts are read whole, and equal strings
-never cross documents.  doc_id must identify a row; rows without one are
-dropped.
+never cross documents.  doc_id must identify a row; rows without one keep their
+whole text, and no other row loses text because of them.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ N_GRAM = 20
 PART_BYTES = 8 << 20
 # An n-gram with more runs to compare string by string is common.
 COMMON_RUNS = 10_000
+# At most so many buckets of ids are broadcast, whatever the input.
+ID_BUCKETS = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _RUN = np.dtype([("gram", "<u4"), ("content", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("strings", "u1")])
 _LEFTOVER = np.dtype([("gram", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("strings", "u1")])
@@ -184,6 +188,12 @@ def _compare_strings(length: int):
     return compare
 
 
+def _sharing_buckets(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The docs that may be among ids (left_semi), or the others, which surely aren't (left_anti)."""
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
+    return docs.join(F.broadcast(ids.select(bucket.alias("id_bucket")).distinct()), bucket == F.col("id_bucket"), how)
+
+
 def _compressed(docs: DataFrame) -> DataFrame:
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_text.pieces(batches):
@@ -193,7 +203,7 @@ def _compressed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compress, "doc_id long, packed binary")
 
 
-def _leftover_strings(texts: DataFrame, left: DataFrame, length: int, parts: int) -> DataFrame:
+def _leftover_strings(docs: DataFrame, left: DataFrame, length: int, parts: int) -> DataFrame:
     """The bytes of the runs in left, packed by part."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,10 +226,11 @@ def _leftover_strings(texts: DataFrame, left: DataFrame, length: int, parts: int
                 )
 
     by_doc = left.groupBy("doc_id").agg(F.collect_list("rows").alias("rows"))
+    texts = _compressed(_sharing_buckets(docs, left, "left_semi"))
     return texts.join(by_doc, "doc_id").select("packed", "rows").mapInArrow(cut, "part long, rows binary, bytes binary")
 
 
-def _common_repeats(texts: DataFrame, common: DataFrame, length: int) -> DataFrame:
+def _common_repeats(docs: DataFrame, common: DataFrame, length: int) -> DataFrame:
     """doc_id and rows: the strings of the runs in common that a smaller doc_id holds too."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,6 +250,7 @@ def _common_repeats(texts: DataFrame, common: DataFrame, length: int) -> DataFra
             yield pa.record_batch([batch.column("doc_id"), pa.array([x.tobytes() for x in rows], pa.binary())], ["doc_id", "rows"])
 
     by_doc = common.groupBy("doc_id").agg(F.collect_list("rows").alias("rows"))
+    texts = _compressed(_sharing_buckets(docs, common, "left_semi"))
     strings = texts.join(by_doc, "doc_id").select("doc_id", "packed", "rows").mapInArrow(cut, "doc_id long, start int, string binary")
     strings = written(strings.select("doc_id", "start", F.unhex(F.md5("string")).alias("hash")), "common-strings")
     holders = strings.groupBy("hash").agg(F.min("doc_id").alias("holder"))
@@ -248,18 +260,18 @@ def _common_repeats(texts: DataFrame, common: DataFrame, length: int) -> DataFra
 
 def remove_repeated_text(docs: DataFrame, length: int = 50, common_runs: int = COMMON_RUNS) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept, the remaining bytes, for each row of docs (doc_id, text)."""
-    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    docs = docs.select("doc_id", "text")
+    known = docs.where(F.col("doc_id").isNotNull())
     parts = text_bytes(docs) // PART_BYTES + 1
     settled = "kind string, doc_id long, rows binary"
-    first = written(_runs(docs, length, parts).groupBy("part").applyInArrow(_settle(length, common_runs), settled), "text-runs", "kind")
-    texts = _compressed(docs)
-    strings = _leftover_strings(texts, first.where("kind = 'left'").select("doc_id", "rows"), length, parts)
-    second = strings.groupBy("part").applyInArrow(_compare_strings(length), settled)
+    first = written(_runs(known, length, parts).groupBy("part").applyInArrow(_settle(length, common_runs), settled), "text-runs", "kind")
+    strings = _leftover_strings(known, first.where("kind = 'left'").select("doc_id", "rows"), length, parts)
+    second = written(strings.groupBy("part").applyInArrow(_compare_strings(length), settled), "compared-strings")
     gone = first.where("kind = 'gone'").select("doc_id", "rows").union(second.select("doc_id", "rows"))
     common = first.where("kind = 'common'").select("doc_id", "rows")
     if not common.isEmpty():
-        gone = gone.union(_common_repeats(texts, common, length))
-    gone = gone.groupBy("doc_id").agg(F.collect_list("rows").alias("rows"))
+        gone = gone.union(written(_common_repeats(known, common, length), "common-repeats"))
+    by_doc = gone.groupBy("doc_id").agg(F.collect_list("rows").alias("rows"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,7 +293,9 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, common_runs: int = C
                     out.append((doc_id, len(text), int(removed.sum()), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.binary()))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(gone, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    losing = _compressed(_sharing_buckets(docs, gone, "left_semi")).join(by_doc, "doc_id", "left")
+    whole = _compressed(_sharing_buckets(docs, gone, "left_anti")).withColumn("rows", F.lit(None).cast("array<binary>"))
+    return losing.union(whole).mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
