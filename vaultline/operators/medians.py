@@ -7,10 +7,10 @@ running totals, and no task holds a whole column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.operators.running import place_chunk, placed_in_order, running_totals
@@ -47,5 +47,28 @@ def exact_medians(df: DataFrame, columns: Mapping[str, Column]) -> dict[str, flo
     return found
 
 
+def medians_so_far(counts: DataFrame, years: Sequence[int]) -> DataFrame:
+    """(name, year, median): for each of `years`, the median of all values up to it, from counts (name, v, year, n).
+
+    The values are dealt by ranges.  Totals per range and year tell in which range
+    a year's median lies, and only that range is looked through for it.
+    """
+    placed = placed_in_order(counts, ["name", "v"], ["name", "v", "year", "n"])
+    placed = placed.select("name", place_chunk().alias("range"), "v", F.col("year").alias("since"), "n")
+    ranges = placed.groupBy("name", "range", F.col("since").alias("year")).agg(F.sum("n").alias("n"))
+    every = ranges.select("name", "range").distinct().select("name", "range", F.explode(F.lit(list(years))).alias("year"), F.lit(0).alias("n"))
+    over_years = Window.partitionBy("name", "range").orderBy("year")
+    own = ranges.union(every).groupBy("name", "range", "year").agg(F.sum("n").alias("n")).withColumn("n", F.sum("n").over(over_years))
+    year = Window.partitionBy("name", "year")
+    own = own.withColumns({"upto": F.sum("n").over(year.orderBy("range")), "size": F.sum("n").over(year)})
+    ranks = F.array_distinct(F.array(F.floor((F.col("size") - 1) / 2), F.floor(F.col("size") / 2)))
+    own = own.select("name", "range", "year", "n", "upto", F.explode(ranks).alias("rank")).where("upto > rank and upto - n <= rank")
+    inside = own.select("name", "range", "year", "rank", (F.col("rank") - F.col("upto") + F.col("n")).alias("skip"))
+    values = inside.join(placed, ["name", "range"]).where("since <= year").groupBy("name", "year", "rank", "skip", "v").agg(F.sum("n").alias("n"))
+    reached = values.withColumn("upto", F.sum("n").over(Window.partitionBy("name", "year", "rank").orderBy("v"))).where("upto > skip")
+    middle = reached.groupBy("name", "year", "rank").agg(F.min("v").alias("v"))
+    return middle.groupBy("name", "year").agg(((F.min("v") + F.max("v")) / 2).cast("double").alias("median"))
+
+
 def _halfway(a: Decimal | float, b: Decimal | float) -> float:
     return float((a + b) / 2)

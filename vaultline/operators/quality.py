@@ -98,7 +98,7 @@ def load_rules(rules: DataFrame) -> list[Rule]:
 # ------------------------------------------------------------ column values
 
 
-def _number(value: str | None) -> float:
+def number_bound(value: str | None) -> float:
     """A bound as a number; a missing or malformed one is NaN, which no value satisfies."""
     try:
         return float(value) if value is not None else math.nan
@@ -106,7 +106,7 @@ def _number(value: str | None) -> float:
         return math.nan
 
 
-def _is_numeric(df: DataFrame, column: str | None) -> bool:
+def is_numeric(df: DataFrame, column: str | None) -> bool:
     return column in df.columns and isinstance(df.schema[column].dataType, (T.NumericType, T.StringType))
 
 
@@ -118,7 +118,18 @@ def numeric_values(df: DataFrame, column: str) -> Column:
     return F.col(column)
 
 
-def _bound(value: str | None, dtype: T.DataType) -> Column:
+def holds_times(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
+def time_values(df: DataFrame, column: str) -> Column:
+    """The column as times; text that isn't one is NULL."""
+    if isinstance(df.schema[column].dataType, T.StringType):
+        return F.try_to_timestamp(column).cast("timestamp_ntz")
+    return F.col(column).cast("timestamp_ntz")
+
+
+def typed_bound(value: str | None, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.IntegralType):
         return F.lit(value).try_cast("decimal(38,6)")
     return F.lit(value).try_cast(dtype)
@@ -157,12 +168,12 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
     tag = f"r{rule.rule_id}"
 
     def lohi(t: T.DataType):
-        return _bound(rule.min_value, t), _bound(rule.max_value, t)
+        return typed_bound(rule.min_value, t), typed_bound(rule.max_value, t)
 
     if rule.expectation == NOT_NULL:
         return _Pending(rule, [F.count_if(c.isNull()).alias(tag)], lambda r: (r[tag], None, None, r[tag] == 0))
     if rule.expectation == UNIQUE_COUNT:
-        lo, hi = _number(rule.min_value), _number(rule.max_value)
+        lo, hi = number_bound(rule.min_value), number_bound(rule.max_value)
         if approx:
             e = F.approx_count_distinct(c, 0.02).alias(tag)
             return _Pending(rule, [e], lambda r: (None, float(r[tag]), None, lo <= r[tag] <= hi))
@@ -182,15 +193,11 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
             distinct=True,
         )
     if rule.expectation == VALUES_BETWEEN:
-        if not isinstance(dtype, (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        if not holds_times(dtype):
             return None
         lo = F.lit(rule.min_value).try_cast("timestamp_ntz")
         hi = F.lit(rule.max_value).try_cast("timestamp_ntz")
-        if isinstance(dtype, T.StringType):
-            as_time = F.try_to_timestamp(c).cast("timestamp_ntz")
-        else:
-            as_time = c.cast("timestamp_ntz")
-        outside = c.isNotNull() & ~F.coalesce(as_time.between(lo, hi), F.lit(False))
+        outside = c.isNotNull() & ~F.coalesce(time_values(df, col).between(lo, hi), F.lit(False))
         return _Pending(rule, [F.count_if(outside).alias(tag)], lambda r: (r[tag], None, None, r[tag] == 0))
     if rule.expectation in (MIN_BETWEEN, MAX_BETWEEN):
         if not isinstance(dtype, T.AtomicType):
@@ -203,16 +210,16 @@ def _plan_rule(rule: Rule, df: DataFrame, approx: bool) -> _Pending | None:
             [agg.cast("string").alias(tag), ok.alias(tag + "_ok")],
             lambda r: (None, None, r[tag], bool(r[tag + "_ok"])),
         )
-    if not _is_numeric(df, col):
+    if not is_numeric(df, col):
         return None
     if rule.expectation == MEAN_BETWEEN:
-        lo, hi = _number(rule.min_value), _number(rule.max_value)
+        lo, hi = number_bound(rule.min_value), number_bound(rule.max_value)
         e = exact_mean(numeric_values(df, col), df.schema[col].dataType).alias(tag)
         return _Pending(
             rule, [e], lambda r: (None, r[tag], None, r[tag] is not None and lo <= r[tag] <= hi)
         )
     if rule.expectation == MEDIAN_BETWEEN and approx:
-        lo, hi = _number(rule.min_value), _number(rule.max_value)
+        lo, hi = number_bound(rule.min_value), number_bound(rule.max_value)
         e = F.percentile_approx(numeric_values(df, col), 0.5, 10_000).cast("double").alias(tag)
         return _Pending(
             rule, [e], lambda r: (None, r[tag], None, r[tag] is not None and lo <= r[tag] <= hi)
@@ -232,26 +239,26 @@ def evaluate(
         df = tables.get(table)
         pending: list[_Pending] = []
         middle = dict.fromkeys(r.column_name for r in table_rules if df is not None and r.expectation == MEDIAN_BETWEEN and not approx)
-        medians = exact_medians(df, {c: numeric_values(df, c) for c in middle if _is_numeric(df, c)}) if middle else {}
+        medians = exact_medians(df, {c: numeric_values(df, c) for c in middle if is_numeric(df, c)}) if middle else {}
         for rule in table_rules:
             out = (rule.rule_id, rule.table_name, rule.column_name, rule.expectation)
             if df is None or rule.expectation not in EXPECTATIONS:
                 results.append(out + (None, None, None, False))
             elif rule.expectation == COLUMN_COUNT:
                 n = len(df.columns)
-                results.append(out + (n, None, None, n == _number(rule.min_value)))
+                results.append(out + (n, None, None, n == number_bound(rule.min_value)))
             elif rule.expectation == COLUMNS_ORDERED:
                 names = list(df.columns)
                 results.append(out + (None, None, ",".join(names), list(rule.value_set or ()) == names))
             elif rule.expectation == ROW_COUNT:
                 tag = f"r{rule.rule_id}"
-                expected = _number(rule.min_value)
+                expected = number_bound(rule.min_value)
                 pending.append(
                     _Pending(rule, [F.count(F.lit(1)).alias(tag)], lambda r, t=tag, e=expected: (r[t], None, None, r[t] == e))
                 )
             elif rule.expectation == MEDIAN_BETWEEN and not approx:
                 median = medians.get(rule.column_name)
-                lo, hi = _number(rule.min_value), _number(rule.max_value)
+                lo, hi = number_bound(rule.min_value), number_bound(rule.max_value)
                 results.append(out + (None, median, None, median is not None and lo <= median <= hi))
             else:
                 p = _plan_rule(rule, df, approx)
