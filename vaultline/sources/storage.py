@@ -111,3 +111,13 @@ def write_table(df: DataFrame, path: str) -> int:
     obs = Observation("written")
     balanced(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
+
+
+def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many data files a table folder without partitions holds, and their bytes together."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return 0, 0
+    sizes = [f.getLen() for f in files.listStatus(folder) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    return len(sizes), sum(sizes)
