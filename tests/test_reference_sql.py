@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from vaultline.plans import lake, warehouse
+from vaultline.plans import customers, lake, warehouse
 from vaultline.plans.oracle import available, reference_sql
 
 from .conftest import assert_same_rows, duck
@@ -27,6 +27,8 @@ JOBS = {
     "warehouse_issue_ods": warehouse.warehouse_issue_ods,
     "warehouse_traffic_ods": warehouse.warehouse_traffic_ods,
     "warehouse_mdm_ods": warehouse.warehouse_mdm_ods,
+    "customer_unpaid_charges": customers.customer_unpaid_charges,
+    "customer_address_history": customers.customer_address_history,
     "rejected_row_counts": warehouse.rejected_row_counts,
 }
 
