@@ -6,6 +6,7 @@ import time
 
 from vaultline.llm.line_dedup import drop_shared_lines
 from vaultline.llm.personal_data import identifiers, personal_data_spans
+from vaultline.llm.product_search import largest_products
 from vaultline.llm.repeated_text import remove_repeated_text
 
 
@@ -39,3 +40,11 @@ def test_repeated_text_keeps_rows_without_an_id_whole(spark):
     found = sorted(((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in remove_repeated_text(docs).collect()), key=str)
     size = len(passage)
     assert found == [(1, size, 0), (2, size + 1, size), (None, 0, 0), (None, size, 0)]
+
+
+def test_a_repeated_query_vector_asks_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0])] + [(i, [i / 128, 1.0]) for i in range(1, 30)] + [(29, [29 / 128, 1.0])]
+    found = largest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0", k=4, scale=128).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(1, 29, 3712), (2, 29, 3712), (3, 28, 3584), (4, 27, 3456)]
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert largest_products(none, "vec_id = 0").count() == 0

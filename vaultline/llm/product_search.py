@@ -11,6 +11,9 @@ bounds it (length pruning).  The products of what is left are computed exactly.
 Components are taken as floor(scale * x), and scores must fit 64 bits.  Vectors
 that are null, or hold a null, infinite or missing number, take no part.
 Shorter vectors count as padded with zeros.  Ties go to the smaller vec_id.
+A vec_id should stand for one row.  If it is repeated, it asks once, with the
+vector that comes first by its bytes, never finds itself, and each of its rows
+can be found.
 """
 
 from __future__ import annotations
@@ -122,7 +125,8 @@ def largest_products(table: DataFrame, is_query: str, k: int = 10, scale: int =
                             ["to_class", "to_block", "ids", "queries", "least"],
                         )
 
-    queries = vectors.where(F.expr(is_query)).mapInArrow(first_scores, "to_class long, to_block long, ids binary, queries binary, least binary")
+    asking = vectors.where(F.expr(is_query)).groupBy("vec_id").agg(F.min(F.struct("vector", "size")).alias("one"))
+    queries = asking.select("vec_id", "one.size", "one.vector").mapInArrow(first_scores, "to_class long, to_block long, ids binary, queries binary, least binary")
     blocks_of = F.create_map(*[F.lit(x) for name, _, n in classes for x in (name, n)]) if classes else F.create_map(F.lit(0), F.lit(1))
     blocks = classed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.element_at(blocks_of, F.col("class"))))
 
