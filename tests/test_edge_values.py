@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from vaultline.functions.hashing import hash_key
+from vaultline.functions.hashing import full_key, hash_key, hash_of_text, joined, normalised
 from vaultline.functions.parsing import event_from_epoch_ms, event_from_epoch_ms_whole_seconds, is_amount_text
 from vaultline.operators import launches, quality
 from vaultline.streaming import traffic
@@ -53,3 +53,14 @@ def test_device_hub_of_a_folder_table(spark, data_dir, scratch):
         traffic.start_device_hub(traffic.traffic_stream(spark, folder, "stg_traffic.parquet"), f"{scratch}/hub{i}", f"{scratch}/state{i}")
         found.append({r["device_id_pk"] for r in spark.read.parquet(f"{scratch}/hub{i}").collect()})
     assert found[0] == found[1] and found[0]
+
+
+def test_compact_keys_stand_for_their_hash_keys(spark):
+    values = [None, "", " ", "~", "~a", "^^", "a", " A ", "a||b", "x" * 27, "x" * 28, "x" * 30, "x" * 31, "x" * 40, "é" * 15, "é" * 16]
+    rows = spark.createDataFrame([(a, b) for a in values for b in values], "a string, b string")
+    for cols in (["a"], ["a", "b"]):
+        text = joined(*map(normalised, cols))
+        keys = rows.select(hash_key(*cols).alias("hash"), hash_of_text(text, len(cols) > 1, compact=True).alias("compact")).withColumn("full", full_key("compact"))
+        assert keys.where("NOT hash <=> full").isEmpty() and keys.where("length(compact) < 32").count() > keys.count() / 4
+        assert keys.where("octet_length(compact) > 32").isEmpty() and keys.select("hash").distinct().count() == keys.select("compact").distinct().count()
+        assert keys.where(~full_key("hash").eqNullSafe(keys["hash"])).isEmpty()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from vaultline.operators import vault as V
 from vaultline.operators.conform import LAKE, WAREHOUSE, typed_rows
@@ -44,3 +45,21 @@ def test_no_plan_evaluates_python(spark, data_dir):
     for df in frames:
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _shuffles_with(df, column: str) -> int:
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", plan))
+
+
+def test_whole_rows_are_shuffled_once(spark, data_dir):
+    """Links and satellites: once for rows with a key, once for those without."""
+    stages = W.stages_from_inputs(spark, os.path.join(data_dir, "sf0.001"), ("traffic",))
+    link, sat = FULL_MODEL.links[4], FULL_MODEL.sats[3]
+    assert _shuffles_with(V.first_year_link_rows(stages["traffic"].select(*link.columns, "year"), link), "bytes_sent") == 2
+    assert _shuffles_with(V.satellite_history_rows(stages["traffic"].select(*sat.columns, "year"), sat, [2013, 2014]), "effective_from") == 2
+
+
+def test_a_load_stores_no_hashes_beside_the_vault(spark, data_dir, scratch):
+    W.build_warehouse(spark, os.path.join(data_dir, "sf0.001"), scratch, tables=["dds_hub_tariff"])
+    assert not [name for name in os.listdir(scratch) if not name.startswith(("ods_", "dds_"))]
