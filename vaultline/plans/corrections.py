@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.hashing import full_key
 from vaultline.operators.conform import WAREHOUSE, typed_rows
 from vaultline.operators.staging import stage
 from vaultline.plans import warehouse as W
@@ -51,9 +52,9 @@ def reload_corrected(spark: SparkSession, corrected: dict[str, DataFrame], root:
     are written before any year is replaced and never twice, so a run that stopped
     can be repeated.  The vault itself stays as it is.
     """
-    stored = {f: W.read_stage(spark, root, f) for f in corrected}
-    arriving = {f: stage(typed_rows(rows, WAREHOUSE[f]), STAGES[f]) for f, rows in corrected.items()}
-    gone = withdrawn_keys(delivered_keys(stored), delivered_keys(arriving))
+    stored = W.stages_from_ods(spark, root, corrected, compact=True)
+    arriving = {f: stage(typed_rows(rows, WAREHOUSE[f]), STAGES[f], compact=True) for f, rows in corrected.items()}
+    gone = withdrawn_keys(delivered_keys(stored), delivered_keys(arriving)).withColumn("pk", full_key("pk"))
     fresh = gone.join(read_withdrawn(spark, root), ["table_name", "pk", "year"], "left_anti")
     recorded = storage.append_rows(fresh.select("table_name", "pk", "year", "delivered_elsewhere"), f"{root.rstrip('/')}/{WITHDRAWN}")
     years = {y for ys in W.feed_years(stored).values() for y in ys}
