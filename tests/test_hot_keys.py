@@ -51,3 +51,12 @@ def test_running_totals_of_a_hot_key(skewed, as_dealt):
     assert placed.select(place_chunk()).where("key = 'hot'").distinct().count() > 1
     got = running_totals(placed, ["key"], place_chunk(), ["place"], {"n": F.lit(1), "ids": F.col("id")}).where("key = 'hot'").collect()
     assert sorted((r["id"], r["n"], r["ids"]) for r in got) == [(2 * i, i + 1, i * (i + 1)) for i in range(20_000)]
+
+
+def test_equal_rows_collapse_after_the_shuffle_only(spark):
+    """A task that looks for equal rows among all that it reads would have to hold or spill them."""
+    rows = spark.range(3000).select((F.col("id") % 1500).alias("key"), F.lit("x").alias("v"))
+    got = spread_join(rows, rows.where("key < 5").select("key").distinct(), ["key"], "left_anti", distinct=True)
+    assert got.count() == 1495
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange hashpartitioning(key")

@@ -256,6 +256,25 @@ def test_one_pass_loads_any_number_of_years(spark):
     assert got == sorted((tuple(_norm(r[c]) for c in sat.columns) for r in want), key=repr)
 
 
+def test_years_of_hashdiffs_are_added_up_without_a_sort(spark):
+    sat = FULL_MODEL.sats[0]
+    rows = [("u1", "a", y) for y in (1900, 1962, 1963, 1999, 1999)] + [("u1", "b", 1950), ("u2", None, 1950), ("u1", "a", 2005)]
+    spans = V.sat_spans(spark.createDataFrame(rows, "user_pk string, user_hashdiff string, year int"), sat, range(1900, 2000))
+    assert {tuple(r)[1]: r["present"] for r in spans.collect()} == {"a": [1900, 1962, 1963, 1999], "b": [1950]}
+    assert "ObjectHashAggregate" not in spans._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hashdiffs_that_hold_their_parent_need_no_grouping(spark):
+    device, pay = FULL_MODEL.sats[3], FULL_MODEL.sats[1]
+    schema = "user_id long, device_id string, device_ip_addr string"
+    plain = spark.createDataFrame([(1, "d1", "10.0.0.1"), (1, None, "10.0.0.1")], schema)
+    assert V.hashdiff_names_parent(plain, device)
+    # Made-up values whose joined texts are the same for two devices.
+    for rows in ([(1, "d", "x||y"), (1, "d||x", "y")], [(1, None, "x"), (1, "^^", "x")]):
+        assert not V.hashdiff_names_parent(spark.createDataFrame(rows, schema), device)
+    assert not V.hashdiff_names_parent(spark.createDataFrame([(1, "VISA", 2, "3.00")], "user_id long, pay_doc_type string, pay_doc_num long, sum string"), pay)
+
+
 def _table_rows(spark, root, model):
     return {t: rows_of_spark(W.read_vault(spark, root, t, model)) for t in model.tables}
 

@@ -34,13 +34,15 @@ def spread_join(many: DataFrame, few: DataFrame, key: Sequence[str], how: str, p
     piece.  how is inner, left, left_semi or left_anti.  pieces is by default the
     number of shuffle partitions.  The frequent keys are looked for in `keys_from`
     where that is cheaper to read than `many` and has them too.  With `distinct`,
-    equal rows collapse, without another shuffle.
+    equal rows collapse, without another shuffle.  They do so after the shuffle only:
+    most rows have no equal, and a task that looked for some before it would hold, or
+    spill, nearly all rows that it reads.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"rows of {how} joins can't be dealt over several tasks")
     hot = hot_keys(many if keys_from is None else keys_from, key)
     if not hot:
-        joined = many.join(few, list(key), how)
+        joined = (many.repartition(*key) if distinct else many).join(few, list(key), how)
         return joined.distinct() if distinct else joined
     pieces = pieces or int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = _hashed(key).isin(hot)
@@ -49,5 +51,5 @@ def spread_join(many: DataFrame, few: DataFrame, key: Sequence[str], how: str, p
     dealt = many.withColumn("_piece", F.when(is_hot, F.pmod(number, F.lit(pieces))).otherwise(0))
     last = F.when(is_hot, F.lit(pieces - 1)).otherwise(0).cast("long")
     copied = few.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-    joined = dealt.join(copied, [*key, "_piece"], how)
+    joined = (dealt.repartition(*key, "_piece") if distinct else dealt).join(copied, [*key, "_piece"], how)
     return (joined.distinct() if distinct else joined).drop("_piece")

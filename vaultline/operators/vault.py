@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.timeslice import load_date_of_year
 from vaultline.operators.hot_keys import spread_join
 from vaultline.operators.staging import with_full_keys
-from vaultline.specs import HubSpec, LinkSpec, SatSpec
+from vaultline.specs import STAGES, HubSpec, LinkSpec, SatSpec
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -213,10 +213,35 @@ def sat_history_batch(staged: DataFrame, sat: SatSpec) -> DataFrame:
     return staged.select(*sat.columns, "year").distinct()
 
 
-def sat_spans(history: DataFrame, sat: SatSpec) -> DataFrame:
-    """(parent, hashdiff, present): the sorted years that each non-NULL hashdiff of a parent appears in."""
-    keyed = history.where(F.col(sat.hashdiff).isNotNull())
-    return keyed.groupBy(sat.parent, sat.hashdiff).agg(F.sort_array(F.collect_set("year")).alias("present"))
+def sat_spans(history: DataFrame, sat: SatSpec, years: Iterable[int]) -> DataFrame:
+    """(parent, hashdiff, present): the sorted years, of those given, that each non-NULL hashdiff of a parent appears in.
+
+    While rows are added up, a year is one bit of a number: unlike sets of years,
+    numbers need neither a sort nor much memory.
+    """
+    years = sorted(years) or [0]
+    blocks = [f"array({', '.join(map(str, years[i : i + 63]))})" for i in range(0, len(years), 63)]
+    keyed = history.where(F.col(sat.hashdiff).isNotNull() & F.col("year").isin(years))
+    # A year outside the block has position 0 and so no bit.
+    bit = "CASE WHEN array_contains({0}, year) THEN shiftleft(1L, cast(array_position({0}, year) - 1 AS int)) ELSE 0L END"
+    bits = [F.bit_or(F.expr(bit.format(block))).alias(f"bits{i}") for i, block in enumerate(blocks)]
+    present = [F.expr(f"filter({block}, (y, i) -> getbit(bits{i}, i) = 1)") for i, block in enumerate(blocks)]
+    return keyed.groupBy(sat.parent, sat.hashdiff).agg(*bits).select(sat.parent, sat.hashdiff, F.concat(*present).alias("present"))
+
+
+def hashdiff_names_parent(staged: DataFrame, sat: SatSpec) -> bool:
+    """True when hashdiffs are made of their parent's columns too, so that none can have two parents.
+
+    That holds if no text among them has characters of the separator or the
+    placeholder, which could make two lists of values one text.  It takes a scan,
+    where hashdiff_is_functional has to group all hashdiffs.
+    """
+    hashed = STAGES[sat.feed].hashed
+    sources = hashed[sat.hashdiff]
+    if not {*hashed[sat.parent]} <= {*sources} <= {*staged.columns}:
+        return False
+    texts = [F.col(c) for c in sources if staged.schema[c].dataType.typeName() == "string"]
+    return not texts or staged.where(F.concat_ws("", *texts).rlike(r"[|^]")).isEmpty()
 
 
 def hashdiff_is_functional(rows: DataFrame, sat: SatSpec) -> bool:
@@ -280,14 +305,14 @@ def satellite_history_rows(
     hashdiff are always stored and make their year the parent's latest; rows with a
     NULL parent are always stored.  Repeats in history collapse.
 
-    spans are the sat_spans of the history's years, where they are known.  keep may
+    spans are the sat_spans of these years, where they are known.  keep may
     store the rows to leave out, so that a small table of them is broadcast.
     """
     p, h = sat.parent, sat.hashdiff
     history = history.where(F.col("year").isin(years))
     no_hashdiff = history.where(F.col(p).isNotNull() & F.col(h).isNull())
     null_years = no_hashdiff.groupBy(p).agg(F.sort_array(F.collect_set("year")).alias("null_years"))
-    unchanged = keep(unchanged_years(sat_spans(history, sat) if spans is None else spans, null_years, sat))
+    unchanged = keep(unchanged_years(sat_spans(history, sat, years) if spans is None else spans, null_years, sat))
     keyed = history.where(F.col(p).isNotNull() & F.col(h).isNotNull())
     kept = spread_join(keyed, unchanged, [p, h, "year"], "left_anti", distinct=True).select(*sat.columns)
     always = history.where(F.col(p).isNull() | F.col(h).isNull()).distinct().select(*sat.columns)

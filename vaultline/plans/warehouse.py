@@ -264,9 +264,11 @@ def _one_pass_sat_task(spark, root, stages, sat: SatSpec, years_by_feed: dict[st
         if not years or storage.path_exists(spark, path):
             return sat.table, None
         history = stages[sat.feed].select(*sat.columns, "year")
-        spans = storage.kept(V.sat_spans(history, sat))
-        if not V.hashdiff_is_functional(spans, sat):
-            return sat.table, None
+        spans = None
+        if not V.hashdiff_names_parent(stages[sat.feed], sat):
+            spans = storage.kept(V.sat_spans(history, sat, years))
+            if not V.hashdiff_is_functional(spans, sat):
+                return sat.table, None
         rows = with_full_keys(V.satellite_history_rows(history, sat, years, spans, storage.kept))
         appended = storage.append_rows(rows, path)
         write_state(_read_vault(spark, root, sat.table, rows), root, sat, LoadTime.of_year(years[-1]))

@@ -45,6 +45,11 @@ class StageSpec:
     def key_columns(self) -> list[str]:
         return [f"{h}_pk" for h, _ in self.hubs] + [k for k, _ in self.links]
 
+    @property
+    def hashed(self) -> dict[str, tuple[str, ...]]:
+        """The source columns of every hash key and hashdiff."""
+        return {f"{h}_pk": (src,) for h, src in self.hubs} | dict(self.links) | dict(self.hashdiffs)
+
 
 @dataclass(frozen=True)
 class HubSpec:
