@@ -351,6 +351,7 @@ def load_vault_year(
     tables: Collection[str] | None = None,
     retry_load_date: dt.datetime | LoadTime | None = None,
     load_date: dt.datetime | LoadTime | None = None,
+    compact: dict[str, DataFrame] | None = None,
 ) -> dict[str, int]:
     """Append what year `year` adds to the vault: hubs, then links, then satellites.
 
@@ -361,12 +362,16 @@ def load_vault_year(
     run and dropped afterwards.  With `retry_load_date`, stored rows carrying
     that load_date are ignored when deciding what the year adds, and a row is
     appended only if no equal row is stored, so a run that stopped part-way can
-    be repeated with its own load_date.
+    be repeated with its own load_date.  `compact` are the same stages with compact
+    keys; the loaders then read these, as they take less to shuffle.
     """
     wanted = set(tables) if tables is not None else set(model.tables)
     views = register_year_views(stages, year)
     try:
-        year_stages = {f: spark.table(f"ods_v_{f}_{year}") for f in stages}
+        if compact is None:
+            year_stages = {f: spark.table(f"ods_v_{f}_{year}") for f in stages}
+        else:
+            year_stages = {f: staged.where(F.col("year") == year) for f, staged in compact.items()}
         stamp = load_date or retry_load_date
         load = LoadTime.of(stamp) if stamp is not None else LoadTime.of_year(year)
         ld = load.column() if stamp is not None else None
@@ -451,8 +456,8 @@ def load_warehouse_year(
     it must be later than every load_date stored before.  Returns rows in each ODS table's year and rows appended to each vault table.
     """
     counts = load_ods_year(spark, staged, root, year)
-    stages = stages_from_ods(spark, root, staged, load_date)
-    counts.update(load_vault_year(spark, root, stages, year, model, tables, load_date=load_date))
+    stages, compact = (stages_from_ods(spark, root, staged, load_date, compact=c) for c in (False, True))
+    counts.update(load_vault_year(spark, root, stages, year, model, tables, load_date=load_date, compact=compact))
     return counts
 
 
@@ -490,8 +495,8 @@ def retry_warehouse_year(
     The ODS year is taken as written by the stopped run.  One writer per
     vault at a time: the retry must not run beside another load of the same root.
     """
-    stages = stages_from_ods(spark, root, model.feeds, load_date)
-    return load_vault_year(spark, root, stages, year, model, retry_load_date=load_date or LoadTime.of_year(year))
+    stages, compact = (stages_from_ods(spark, root, model.feeds, load_date, compact=c) for c in (False, True))
+    return load_vault_year(spark, root, stages, year, model, retry_load_date=load_date or LoadTime.of_year(year), compact=compact)
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -770,8 +775,8 @@ def satellite_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     stages, _ = build_warehouse(spark, source_dir, root)
     year = max(_ods_years(spark, root, FEEDS))
     again = LoadTime(year + 1, "01-01 00:00:01.000000")
-    rerun = stages_from_ods(spark, root, FEEDS, load_date=again)
-    counts = load_vault_year(spark, root, rerun, year, tables=[s.table for s in FULL_MODEL.sats], load_date=again)
+    rerun, compact = (stages_from_ods(spark, root, FEEDS, load_date=again, compact=c) for c in (False, True))
+    counts = load_vault_year(spark, root, rerun, year, tables=[s.table for s in FULL_MODEL.sats], load_date=again, compact=compact)
     return spark.createDataFrame(sorted(counts.items()), "table_name string, rows_added bigint")
 
 
