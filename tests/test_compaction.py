@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vaultline.operators.clustering import clustered
+from vaultline.operators.staging import with_packed_keys, with_unpacked_keys
 from vaultline.plans import warehouse as W
 from vaultline.plans.compaction import compact_vault
 from vaultline.specs import FULL_MODEL
@@ -46,3 +47,11 @@ def test_both_searches_skip_files(spark, scratch):
     for c, value in (("pk", "80"), ("load_date", dt.datetime(2020, 1, 5))):
         read = [b for b in bounds if b[f"min_{c}"] is not None and b[f"min_{c}"] <= value <= b[f"max_{c}"]]
         assert len(read) <= len(bounds) / 2
+
+
+def test_packed_keys_are_short_and_come_back(spark):
+    texts = ["0" * 32, "d41d8cd98f00b204e9800998ecf8427e", "D41D8CD98F00B204E9800998ECF8427E", "d41d8cd98f00b204e9800998ecf8427e\n", "", "p", "é" * 8, None]
+    rows = spark.createDataFrame([(t,) for t in texts], "user_pk string")
+    packed = with_packed_keys(rows)
+    assert [r[0] for r in with_unpacked_keys(packed).collect()] == texts
+    assert [len(r[0]) for r in packed.limit(2).collect()] == [16, 16]
