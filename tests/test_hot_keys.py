@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from vaultline.operators import hot_keys as hot
+from vaultline.operators import vault as V
 from vaultline.operators.hot_keys import hot_keys, spread_join
 from vaultline.operators.running import place_chunk, placed_in_order, running_totals
+from vaultline.plans import warehouse as W
+from vaultline.specs import FULL_MODEL
+
+from .conftest import rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +67,21 @@ def test_equal_rows_collapse_after_the_shuffle_only(spark):
     assert got.count() == 1495
     plan = got._jdf.queryExecution().sparkPlan().toString()
     assert plan.index("HashAggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange hashpartitioning(key")
+
+
+@pytest.mark.parametrize("load", ["link", "satellite"])
+def test_many_rows_are_compared_in_small_parts(spark, data_dir, monkeypatch, load):
+    """Adaptive execution would merge the parts again, until a task has more rows than it can sort in memory."""
+    staged = W.stages_from_inputs(spark, os.path.join(data_dir, "sf0.001"), ("traffic",))["traffic"]
+    link, sat = FULL_MODEL.links[4], FULL_MODEL.sats[3]
+
+    def rows():
+        if load == "link":
+            return V.first_year_link_rows(staged.select(*link.columns, "year"), link)
+        return V.satellite_history_rows(staged.select(*sat.columns, "year"), sat, list(range(2013, 2021)))
+
+    want = rows_of_spark(rows())
+    monkeypatch.setattr(hot, "TASK_ROWS", 100)
+    assert rows_of_spark(rows()) == want
+    sizes = [r["count"] for r in rows().groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 300
