@@ -63,3 +63,18 @@ def test_whole_rows_are_shuffled_once(spark, data_dir):
 def test_a_load_stores_no_hashes_beside_the_vault(spark, data_dir, scratch):
     W.build_warehouse(spark, os.path.join(data_dir, "sf0.001"), scratch, tables=["dds_hub_tariff"])
     assert not [name for name in os.listdir(scratch) if not name.startswith(("ods_", "dds_"))]
+
+
+def test_typed_feeds_are_stored_without_a_shuffle(spark, scratch):
+    rows = spark.range(100).selectExpr(
+        "id AS user_id", "1420070400000 + id * 1000000000 AS timestamp", "'d1' AS device_id", "'10.0.0.1' AS device_ip_addr", "id AS bytes_sent", "id AS bytes_received"
+    )
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("typed-feed", "stores a typed feed")
+    try:
+        years = W.load_ods_all_years(spark, {"traffic": rows}, scratch)["traffic"]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [len(jobs.getJobInfo(j).stageIds) for j in jobs.getJobIdsForGroup("typed-feed")]
+    assert stages and max(stages) == 1
+    assert years == [2015, 2016, 2017, 2018] and W.read_ods(spark, scratch, "traffic").count() == 100

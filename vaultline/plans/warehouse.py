@@ -79,8 +79,8 @@ def load_ods_all_years(spark: SparkSession, staged: dict[str, DataFrame], root:
     def one(feed: str) -> tuple[str, list[int]]:
         spec = WAREHOUSE[feed]
         if spec.valid is not None:
-            storage.overwrite_years(rejected_rows(staged[feed], spec), _path(root, f"ods_reject_{feed}"))
-        return feed, storage.overwrite_years(typed_rows(staged[feed], spec), _path(root, f"ods_{feed}"))
+            storage.overwrite_years(rejected_rows(staged[feed], spec), _path(root, f"ods_reject_{feed}"), rebalance=False)
+        return feed, storage.overwrite_years(typed_rows(staged[feed], spec), _path(root, f"ods_{feed}"), rebalance=False)
 
     filled = dict(run_concurrently([lambda f=f: one(f) for f in staged]))
     years = sorted({y for ys in filled.values() for y in ys} | set(clear))

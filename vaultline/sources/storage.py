@@ -73,17 +73,20 @@ def overwrite_year(df: DataFrame, path: str, year: int, column: str = YEAR) -> i
 
 
 def overwrite_years(
-    df: DataFrame, path: str, years: Iterable[int] | None = None, column: str = YEAR
+    df: DataFrame, path: str, years: Iterable[int] | None = None, column: str = YEAR, rebalance: bool = True
 ) -> list[int]:
     """Replace the year partitions of a table with the rows of df in one write.
 
     Partitions that df fills are replaced (dynamic partition overwrite); years
     listed in `years` that df leaves empty are cleared.  Other partitions stay
     as they were.  Returns the sorted years now written, empty ones included.
+
+    rebalance=False saves the shuffle of all rows where a scan already deals them
+    over tasks of a good size; each task then writes a file for every year it holds.
     """
     obs = Observation("years_written")
     (
-        balanced(df, column)
+        (balanced(df, column) if rebalance else df)
         .observe(obs, F.collect_set(column).alias("years"))
         .write.mode("overwrite")
         .options(**FILES)
