@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from vaultline.functions.hashing import full_key, hash_key, hash_of_text, joined, normalised
 from vaultline.functions.parsing import event_from_epoch_ms, event_from_epoch_ms_whole_seconds, is_amount_text
 from vaultline.operators import launches, quality
+from vaultline.operators.staging import stage, with_full_keys
+from vaultline.specs import STAGES
 from vaultline.streaming import traffic
 
 
@@ -64,3 +66,12 @@ def test_compact_keys_stand_for_their_hash_keys(spark):
         assert keys.where("NOT hash <=> full").isEmpty() and keys.where("length(compact) < 32").count() > keys.count() / 4
         assert keys.where("octet_length(compact) > 32").isEmpty() and keys.select("hash").distinct().count() == keys.select("compact").distinct().count()
         assert keys.where(~full_key("hash").eqNullSafe(keys["hash"])).isEmpty()
+
+
+def test_texts_made_of_other_columns_stand_for_their_hashes(spark):
+    charge = "bigint(100000042) AS user_id, '2013-01' AS billing_period, 'Phone' AS service, tariff, decimal(1.5) AS sum, timestamp_ntz'2013-01-05 00:00:00' AS created_at, 2013 AS year"
+    charges = spark.createDataFrame([("Megabyte",), ("m" * 80,), (None,)], "tariff string").selectExpr(*charge.split(", "))
+    key = "user_billing_period_service_tariff_pk"
+    compact = stage(charges, STAGES["billing"], compact=True)
+    assert [r[key][:1] == "~" for r in compact.collect()] == [True, False, True]
+    assert with_full_keys(compact).collect() == stage(charges, STAGES["billing"]).collect()

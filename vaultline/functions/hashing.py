@@ -9,7 +9,8 @@ missing.  Keys computed by other systems with the same rules stay compatible,
 so the rules must not change.
 
 A compact key stands for a hash key while rows are shuffled: the text itself where
-that is shorter than its hash.  Two compact keys are equal where the hash keys are.
+that is shorter than its hash, or than a length that the caller allows.  Two compact
+keys are equal where the hash keys are.
 """
 
 from __future__ import annotations
@@ -46,11 +47,15 @@ def joined(*values: Column) -> Column:
     return values[0] if len(values) == 1 else F.concat_ws(SEPARATOR, *[F.coalesce(v, F.lit(NULL_PART)) for v in values])
 
 
-def hash_of_text(text: Column, composite: bool, compact: bool = False) -> Column:
-    """The hash key of a joined text, or with `compact` its stand-in, which is never longer and mostly much shorter."""
+def hash_of_text(text: Column, composite: bool, compact: bool = False, longest: int = _HASH_LENGTH) -> Column:
+    """The hash key of a joined text, or with `compact` its stand-in, which is mostly much shorter.
+
+    A stand-in has fewer than `longest` bytes or is the hash.  Somewhat longer texts
+    still pack better than hashes where their parts are in other columns of the row.
+    """
     key = F.md5(text)
     if compact:
-        key = F.when(F.octet_length(text) < _HASH_LENGTH - 1, F.concat(F.lit(_TEXT_MARK), text)).otherwise(key)
+        key = F.when(F.octet_length(text) < longest - 1, F.concat(F.lit(_TEXT_MARK), text)).otherwise(key)
     return F.when(~text.rlike(_ONLY_PLACEHOLDERS), key) if composite else key
 
 
@@ -62,7 +67,7 @@ def hash_key(*cols: str | Column) -> Column:
 def full_key(key: str | Column) -> Column:
     """The hash key that a compact key stands for; hash keys stay as they are."""
     key = _col(key)
-    return F.when(key.startswith(_TEXT_MARK), F.md5(F.substring(key, 2, _HASH_LENGTH))).otherwise(key)
+    return F.when(key.startswith(_TEXT_MARK), F.md5(F.substring(key, 2, (1 << 31) - 1))).otherwise(key)
 
 
 def packed_key(key: str | Column) -> Column:

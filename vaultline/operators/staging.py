@@ -16,6 +16,9 @@ from vaultline.functions.hashing import full_key, hash_of_text, joined, normalis
 from vaultline.functions.timeslice import LoadTime, load_date_of_year
 from vaultline.specs import STAGES, StageSpec
 
+# Texts of fewer bytes stand for their hashes in shuffles: they repeat other columns of the row, and hashes don't pack at all.
+_COMPACT_LENGTH = 64
+
 _KEYS = {c for spec in STAGES.values() for c in (*spec.key_columns, *(name for name, _ in spec.hashdiffs))}
 
 
@@ -32,7 +35,7 @@ def stage(ods: DataFrame, spec: StageSpec, load_date: dt.datetime | LoadTime | N
     exprs = [F.col(c) for c in spec.ods_columns]
     exprs += [F.col(src).cast("string").alias(f"{hub}_key") for hub, src in spec.hubs]
     exprs.append(F.lit(spec.record_source).alias("record_source"))
-    exprs += [hash_of_text(F.col(f"_{name}"), len(srcs) > 1, compact).alias(name) for name, srcs in keys.items()]
+    exprs += [hash_of_text(F.col(f"_{name}"), len(srcs) > 1, compact, _COMPACT_LENGTH).alias(name) for name, srcs in keys.items()]
     if load_date is None:
         exprs.append(load_date_of_year("year").alias("load_date"))
     else:
