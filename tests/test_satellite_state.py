@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.timeslice import LoadTime, epoch_ms
 from vaultline.plans import reports
 from vaultline.plans import warehouse as W
-from vaultline.plans.satellite_state import read_state, stored_states, state_folder
+from vaultline.plans.satellite_state import read_state, stored_states, state_folder, write_state
 from vaultline.specs import FULL_MODEL
 
 from .conftest import TABLES
@@ -83,3 +83,13 @@ def test_a_time_in_microseconds_does_not_stop_the_warehouse(spark, far_source, s
     assert W.satellite_rerun(spark, far_source).count() == 5
     snapshots = reports.vault_user_point_in_time(spark, far_source).agg(F.max(F.year("snapshot_date"))).first()[0]
     assert snapshots == 52972
+
+
+def test_states_are_not_shuffled_again_to_be_stored(spark, scratch, monkeypatch):
+    sat = next(s for s in FULL_MODEL.sats if s.name == "user")
+    stored = spark.range(20).selectExpr("string(id % 5) AS user_pk", "string(id) AS user_hashdiff", "make_timestamp_ntz(int(2014 + id % 2), 1, 1, 0, 0, 0) AS load_date")
+    dealt = []
+    monkeypatch.setattr(W.storage, "balanced", lambda rows, *cols: dealt.append(rows) or rows)
+    write_state(stored, scratch, sat, LoadTime.of_year(2014))
+    assert not dealt
+    assert {tuple(r) for r in read_state(stored, scratch, sat).collect()} == plain_state(stored.collect(), sat)

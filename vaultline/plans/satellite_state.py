@@ -65,4 +65,4 @@ def write_state(stored: DataFrame, root: str, sat: SatSpec, load: LoadTime) -> i
         state = V.advanced_state(read_state(stored, root, sat, before=load), own, sat)
     else:
         state = V.satellite_state(stored.where(F.col("load_date") <= load.column()), sat, storage.kept)
-    return storage.write_table(state, f"{state_folder(root, sat)}/{_name(load)}")
+    return storage.write_table(state, f"{state_folder(root, sat)}/{_name(load)}", rebalance=False)

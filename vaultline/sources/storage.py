@@ -115,10 +115,14 @@ def append_rows(df: DataFrame, path: str, rebalance: bool = False) -> int:
     return int(obs.get["rows"])
 
 
-def write_table(df: DataFrame, path: str) -> int:
-    """Write df as the whole content of a table folder; returns the rows written."""
+def write_table(df: DataFrame, path: str, rebalance: bool = True) -> int:
+    """Write df as the whole content of a table folder; returns the rows written.
+
+    rebalance=False is for frames that end in an aggregate or join, as in append_rows.
+    """
     obs = Observation("written")
-    balanced(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**FILES).parquet(path)
+    body = balanced(df) if rebalance else df
+    body.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**FILES).parquet(path)
     return int(obs.get["rows"])
 
 
