@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.timeslice import LoadTime
 from vaultline.operators import vault as V
+from vaultline.operators.staging import with_packed_keys, with_unpacked_keys
 from vaultline.sources import storage
 from vaultline.specs import SatSpec
 
@@ -64,5 +65,6 @@ def write_state(stored: DataFrame, root: str, sat: SatSpec, load: LoadTime) -> i
         own = stored.where(F.col("load_date") == load.column())
         state = V.advanced_state(read_state(stored, root, sat, before=load), own, sat)
     else:
-        state = V.satellite_state(stored.where(F.col("load_date") <= load.column()), sat, storage.kept)
+        rows = stored.select(sat.parent, sat.hashdiff, "load_date").where(F.col("load_date") <= load.column())
+        state = with_unpacked_keys(V.satellite_state(with_packed_keys(rows), sat, storage.kept))
     return storage.write_table(state, f"{state_folder(root, sat)}/{_name(load)}", rebalance=False)
